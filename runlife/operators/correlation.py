@@ -4,8 +4,8 @@ Each input row is expanded into one (pair, x, y) row per requested pair inside
 the scan's code-generated stage, then one hash aggregate keyed by
 (group, pair) accumulates ``regr_sxy``, ``regr_sxx`` and ``regr_syy``. Those
 are Spark's numerically stable co-moments, merged across partial aggregates,
-so only fixed-size buffers cross the shuffle and a constant column gives an
-exact zero variance, hence NULL r, instead of an error or float noise.
+so only fixed-size buffers cross the shuffle. ``try_divide`` keeps a zero
+variance from raising, and an exact min < max test finds constant sides.
 Only the pairs a result needs are generated.
 """
 
@@ -33,15 +33,18 @@ def pair_correlations(
     """
     names_a = F.array(*[F.lit(a) for a, _ in pairs])
     names_b = F.array(*[F.lit(b) for _, b in pairs])
+
+    def both(v: str, other: str):
+        # Only rows where both values are present take part in a pair.
+        return F.when(F.col(other).isNotNull(), F.col(v).cast("double"))
+
     expanded = df.select(
         *group,
         F.inline(
             F.array(
                 *[
                     F.struct(
-                        F.lit(i).alias("_pair"),
-                        F.col(a).cast("double").alias("_x"),
-                        F.col(b).cast("double").alias("_y"),
+                        F.lit(i).alias("_pair"), both(a, b).alias("_x"), both(b, a).alias("_y")
                     )
                     for i, (a, b) in enumerate(pairs)
                 ]
@@ -52,9 +55,15 @@ def pair_correlations(
         F.regr_sxy("_y", "_x").alias("sxy"),
         F.regr_sxx("_y", "_x").alias("sxx"),
         F.regr_syy("_y", "_x").alias("syy"),
+        (F.min("_x") < F.max("_x")).alias("_x_varies"),
+        (F.min("_y") < F.max("_y")).alias("_y_varies"),
     )
+    # A side with one distinct value has no spread. Merged partial moments can
+    # leave float noise instead of an exact zero, so constancy is decided by
+    # min < max, which is exact.
+    varies = F.coalesce(F.col("_x_varies") & F.col("_y_varies"), F.lit(False))
     same = names_a[F.col("_pair")] == names_b[F.col("_pair")]
-    r = F.when(same, F.when(F.col("sxx") > 0, F.lit(1.0))).otherwise(
+    r = F.when(~varies, F.lit(None).cast("double")).when(same, F.lit(1.0)).otherwise(
         pearson(F.col("sxy"), F.col("sxx"), F.col("syy"))
     )
     return moments.select(

@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runlife.layout import FLEET, LAYOUT, SENSORS
+from runlife.layout import FEATURES, FLEET, LAYOUT, SENSORS, SETTINGS
 from runlife.operators import correlation, distributions, lifecycle, outliers, traces, units
 from runlife.plans.base import load_current_train
 from runlife.plans.sql import (
     CURRENT_ROWS_SQL,
     POSITIONS_SQL,
     TRAIN_RUL_SQL,
+    histogram_sql,
+    kde_sql,
     pearson_sql,
     unpivot_sql,
 )
@@ -163,3 +165,153 @@ def outlier_percentages(spark: SparkSession, root: str) -> DataFrame:
 def top_outlier_sensor(spark: SparkSession, root: str) -> DataFrame:
     """The sensor with the most outliers in each fleet."""
     return outliers.top_outlier_sensor(outlier_counts(spark, root))
+
+
+_LAYOUT_LONG = unpivot_sql("train_rows", "fleet, unit_id, cycle", LAYOUT)
+
+# Pairwise Pearson r of every ordered pair of layout columns, self-joining the
+# long form on the row key so each pair uses its pairwise-complete rows.
+CORR_MATRIX_SQL = f"""
+WITH {CURRENT_ROWS_SQL},
+long AS ({_LAYOUT_LONG})
+SELECT a.fleet, a.feature AS feature_a, b.feature AS feature_b,
+       CASE WHEN a.feature = b.feature THEN
+              CASE WHEN min(a.value) < max(a.value) THEN 1e0 END
+            ELSE {pearson_sql("b.value", "a.value")} END AS r
+FROM long a JOIN long b ON a.fleet = b.fleet AND a.unit_id = b.unit_id AND a.cycle = b.cycle
+GROUP BY a.fleet, a.feature, b.feature
+"""
+
+_SENSOR_LONG = unpivot_sql("train_rows", "fleet, unit_id, cycle", SENSORS)
+
+SENSOR_CORR_MATRIX_SQL = f"""
+WITH {CURRENT_ROWS_SQL},
+long AS ({_SENSOR_LONG})
+SELECT a.fleet, a.feature AS feature_a, b.feature AS feature_b,
+       CASE WHEN a.feature = b.feature THEN
+              CASE WHEN min(a.value) < max(a.value) THEN 1e0 END
+            ELSE {pearson_sql("b.value", "a.value")} END AS r
+FROM long a JOIN long b ON a.fleet = b.fleet AND a.unit_id = b.unit_id AND a.cycle = b.cycle
+GROUP BY a.fleet, a.feature, b.feature
+"""
+
+CORR_WITH_CYCLE_SQL = f"""
+WITH {CURRENT_ROWS_SQL}, {POSITIONS_SQL},
+long AS ({unpivot_sql("train_rows", "fleet, cycle", LAYOUT)}),
+r AS (
+  SELECT fleet, feature,
+         CASE WHEN feature = 'cycle' THEN CASE WHEN min(value) < max(value) THEN 1e0 END
+              ELSE {pearson_sql("value", "CAST(cycle AS DOUBLE)")} END AS r
+  FROM long GROUP BY fleet, feature
+)
+SELECT r.fleet, r.feature, r.r,
+       CAST(row_number() OVER (PARTITION BY r.fleet
+            ORDER BY round(r.r, 6) ASC NULLS LAST, p.position) AS BIGINT) AS rank
+FROM r JOIN positions p USING (feature)
+"""
+
+_PAIRS_SQL = f"""
+WITH {CURRENT_ROWS_SQL}, {POSITIONS_SQL},
+long AS ({_SENSOR_LONG}),
+m AS (
+  SELECT a.fleet, a.feature AS feature_a, b.feature AS feature_b, {pearson_sql("b.value", "a.value")} AS r
+  FROM long a JOIN long b ON a.fleet = b.fleet AND a.unit_id = b.unit_id AND a.cycle = b.cycle
+  GROUP BY a.fleet, a.feature, b.feature
+),
+pairs AS (
+  SELECT m.*, pa.position AS pos_a, pb.position AS pos_b,
+         CAST(row_number() OVER (PARTITION BY m.fleet
+              ORDER BY round(m.r, 6) DESC, pa.position, pb.position) AS BIGINT) AS rank
+  FROM m JOIN positions pa ON pa.feature = m.feature_a JOIN positions pb ON pb.feature = m.feature_b
+  WHERE pa.position < pb.position AND m.r IS NOT NULL
+)
+"""
+
+CORR_PAIRS_SQL = _PAIRS_SQL + "SELECT fleet, feature_a, feature_b, r, rank FROM pairs"
+
+HIGH_POSITIVE_PAIRS_SQL = _PAIRS_SQL + """
+SELECT fleet, feature_a, feature_b, r,
+       CAST(row_number() OVER (PARTITION BY fleet ORDER BY rank) AS BIGINT) AS rank
+FROM pairs WHERE r > 0.9e0
+"""
+
+HIGH_ABS_PAIRS_SQL = _PAIRS_SQL + """
+SELECT fleet, feature_a, feature_b, r,
+       CAST(row_number() OVER (PARTITION BY fleet ORDER BY rank) AS BIGINT) AS rank
+FROM pairs WHERE abs(r) > 0.9e0
+"""
+
+SETTING_SENSOR_CORR_SQL = f"""
+WITH {CURRENT_ROWS_SQL},
+s AS ({unpivot_sql("train_rows", "fleet, unit_id, cycle", SETTINGS)}),
+x AS ({_SENSOR_LONG})
+SELECT s.fleet, s.feature AS setting, x.feature AS sensor, {pearson_sql("x.value", "s.value")} AS r
+FROM s JOIN x ON s.fleet = x.fleet AND s.unit_id = x.unit_id AND s.cycle = x.cycle
+GROUP BY s.fleet, s.feature, x.feature
+"""
+
+UNIT_LIFETIMES_SQL = f"""
+WITH {CURRENT_ROWS_SQL}
+SELECT fleet, unit_id, max(cycle) AS lifetime FROM train_rows GROUP BY fleet, unit_id
+"""
+
+_LIFETIMES = f"{CURRENT_ROWS_SQL}, lifetimes AS (SELECT fleet, unit_id, max(cycle) AS lifetime FROM train_rows GROUP BY fleet, unit_id)"
+
+LIFETIME_HISTOGRAM_SQL = f"WITH {_LIFETIMES}, {histogram_sql('lifetimes', 'fleet', 'lifetime', 15)}"
+LIFETIME_DENSITY_SQL = f"WITH {_LIFETIMES}, {kde_sql('lifetimes', 'fleet', 'lifetime', 15)}"
+
+UNIT_SENSOR_MEANS_SQL = f"""
+WITH {CURRENT_ROWS_SQL},
+long AS ({_SENSOR_LONG})
+SELECT fleet, unit_id, feature, avg(value) AS mean FROM long GROUP BY fleet, unit_id, feature
+"""
+
+TRAIN_RUL_TABLE_SQL = f"""
+WITH {CURRENT_ROWS_SQL}, {TRAIN_RUL_SQL}
+SELECT fleet, unit_id, cycle, rul, {", ".join(FEATURES)} FROM train_rul
+"""
+
+RUL_HISTOGRAM_SQL = f"WITH {CURRENT_ROWS_SQL}, {TRAIN_RUL_SQL}, {histogram_sql('train_rul', 'fleet', 'rul', 30)}"
+RUL_DENSITY_SQL = f"WITH {CURRENT_ROWS_SQL}, {TRAIN_RUL_SQL}, {kde_sql('train_rul', 'fleet', 'rul', 30)}"
+
+SENSOR_VS_RUL_SQL = f"""
+WITH {CURRENT_ROWS_SQL}, {TRAIN_RUL_SQL}
+SELECT fleet, unit_id, cycle, sensor_9 AS value, rul FROM train_rul
+"""
+
+_FENCES = f"""{CURRENT_ROWS_SQL}, {POSITIONS_SQL},
+long AS ({_SENSOR_LONG}),
+quartiles AS (
+  SELECT fleet, feature, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+  FROM long WHERE value IS NOT NULL GROUP BY fleet, feature
+),
+fences AS (
+  SELECT fleet, feature, q1, q3, q3 - q1 AS iqr, q1 - 1.5e0 * (q3 - q1) AS lower,
+         q3 + 1.5e0 * (q3 - q1) AS upper
+  FROM quartiles
+),
+flagged AS (
+  SELECT l.fleet, l.unit_id, l.cycle, l.feature, l.value,
+         coalesce(l.value < f.lower OR l.value > f.upper, false) AS is_outlier
+  FROM long l LEFT JOIN fences f USING (fleet, feature)
+),
+summary AS (
+  SELECT fleet, feature, CAST(count_if(is_outlier) AS BIGINT) AS n_outliers, count(*) AS n_rows
+  FROM flagged GROUP BY fleet, feature
+),
+counts AS (
+  SELECT s.fleet, s.feature, s.n_outliers,
+         CAST(row_number() OVER (PARTITION BY s.fleet ORDER BY s.n_outliers DESC, p.position) AS BIGINT) AS rank
+  FROM summary s JOIN positions p USING (feature)
+)"""
+
+SENSOR_QUARTILES_SQL = f"WITH {_FENCES} SELECT fleet, feature, q1, q3 FROM quartiles"
+IQR_FENCES_SQL = f"WITH {_FENCES} SELECT * FROM fences"
+FLAG_OUTLIERS_SQL = f"WITH {_FENCES} SELECT * FROM flagged WHERE value IS NOT NULL"
+OUTLIER_COUNTS_SQL = f"WITH {_FENCES} SELECT * FROM counts"
+OUTLIER_PERCENTAGES_SQL = f"""WITH {_FENCES}
+SELECT s.fleet, s.feature, s.n_outliers / s.n_rows * 100e0 AS pct,
+       CAST(row_number() OVER (PARTITION BY s.fleet ORDER BY s.n_outliers / s.n_rows * 100e0 DESC, p.position) AS BIGINT) AS rank
+FROM summary s JOIN positions p USING (feature)
+"""
+TOP_OUTLIER_SENSOR_SQL = f"WITH {_FENCES} SELECT fleet, feature, n_outliers FROM counts WHERE rank = 1"
