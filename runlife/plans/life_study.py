@@ -8,10 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runlife.layout import FLEET, PANEL_FEATURES, RUL_TRACE_UNITS, SETTINGS
 from runlife.functions.columns import to_long
+from runlife.layout import FLEET, PANEL_FEATURES, RUL_TRACE_UNITS, SENSORS, SETTINGS
 from runlife.operators import distributions, lifecycle, signals, stages, traces, units
 from runlife.plans.base import load_current, load_current_train
+from runlife.plans.sql import (
+    CURRENT_ROWS_SQL,
+    LIFE_STAGES_SQL,
+    POSITIONS_SQL,
+    histogram_sql,
+    kde_sql,
+    unpivot_sql,
+)
 
 
 def staged_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -108,3 +116,137 @@ def unit_sensor_panel(
 ) -> DataFrame:
     """Several features of one engine in long form."""
     return traces.unit_sensor_panel(load_current(spark, root), unit_id, list(features))
+
+
+_SENSOR_LONG = unpivot_sql("train_rows", "fleet, unit_id, cycle", SENSORS)
+_STAGES = f"{CURRENT_ROWS_SQL}, {LIFE_STAGES_SQL}"
+_STAGE_LONG = unpivot_sql(
+    "(SELECT * FROM stages WHERE life_stage IS NOT NULL)", "fleet, life_stage, stage_order", SENSORS
+)
+
+LIFE_STAGES_SQL_REPORT = f"""
+WITH {_STAGES}
+SELECT fleet, unit_id, cycle, lifetime, life_progress, life_stage, stage_order FROM stages
+"""
+
+STAGE_COUNTS_SQL = f"""
+WITH {_STAGES},
+labels(life_stage, stage_order) AS (VALUES ('Early-life', 1), ('Mid-life', 2), ('Late-life', 3)),
+grid AS (SELECT f.fleet, l.life_stage, l.stage_order FROM (SELECT DISTINCT fleet FROM stages) f CROSS JOIN labels l),
+counts AS (SELECT fleet, life_stage, count(*) AS n FROM stages WHERE life_stage IS NOT NULL GROUP BY fleet, life_stage)
+SELECT g.fleet, g.life_stage, CAST(coalesce(c.n, 0) AS BIGINT) AS n,
+       CAST(row_number() OVER (PARTITION BY g.fleet ORDER BY coalesce(c.n, 0) DESC, g.stage_order) AS BIGINT) AS rank
+FROM grid g LEFT JOIN counts c USING (fleet, life_stage)
+"""
+
+_STAGE_MEANS = f"""{_STAGES},
+long AS ({_STAGE_LONG}),
+means AS (
+  SELECT fleet, life_stage, stage_order, feature, avg(value) AS mean
+  FROM long GROUP BY fleet, life_stage, stage_order, feature
+)"""
+
+STAGE_MEANS_SQL = f"WITH {_STAGE_MEANS} SELECT * FROM means"
+
+STAGE_MEANS_WIDE_SQL = f"""
+WITH {_STAGE_MEANS}
+SELECT fleet, feature,
+       max(CASE WHEN life_stage = 'Early-life' THEN mean END) AS early_life,
+       max(CASE WHEN life_stage = 'Mid-life' THEN mean END) AS mid_life,
+       max(CASE WHEN life_stage = 'Late-life' THEN mean END) AS late_life
+FROM means GROUP BY fleet, feature
+"""
+
+STAGE_MEANS_SCALED_SQL = f"""
+WITH {_STAGE_MEANS},
+s AS (
+  SELECT *, avg(mean) OVER (PARTITION BY fleet, feature) AS a,
+            stddev_pop(mean) OVER (PARTITION BY fleet, feature) AS sd
+  FROM means
+)
+SELECT fleet, life_stage, stage_order, feature,
+       CASE WHEN mean IS NULL THEN NULL WHEN sd <= 1e-9 * abs(a) THEN 0e0 ELSE (mean - a) / sd END AS z
+FROM s
+"""
+
+_EARLY_LATE = f"""{_STAGE_MEANS},
+el AS (
+  SELECT fleet, feature,
+         max(CASE WHEN life_stage = 'Early-life' THEN mean END) AS early_mean,
+         max(CASE WHEN life_stage = 'Late-life' THEN mean END) AS late_mean
+  FROM (SELECT f.fleet, x.feature, m.life_stage, m.mean
+        FROM (SELECT DISTINCT fleet FROM stages WHERE life_stage IS NOT NULL) f
+        CROSS JOIN (SELECT DISTINCT feature FROM long) x
+        LEFT JOIN means m ON m.fleet = f.fleet AND m.feature = x.feature) t
+  GROUP BY fleet, feature
+)"""
+
+EARLY_LATE_MEANS_SQL = f"WITH {_EARLY_LATE} SELECT * FROM el"
+
+RELATIVE_CHANGE_SQL = f"""
+WITH {_EARLY_LATE}, {POSITIONS_SQL},
+rc AS (
+  SELECT fleet, feature,
+         CASE WHEN early_mean IS NULL OR late_mean IS NULL OR early_mean = 0 THEN NULL
+              WHEN abs(late_mean - early_mean) <= 1e-9 * abs(early_mean) THEN 0e0
+              ELSE (late_mean - early_mean) / abs(early_mean) END AS relative_change
+  FROM el
+)
+SELECT rc.fleet, rc.feature, rc.relative_change,
+       CAST(row_number() OVER (PARTITION BY rc.fleet
+            ORDER BY abs(round(rc.relative_change, 6)) DESC NULLS LAST, p.position) AS BIGINT) AS rank
+FROM rc JOIN positions p USING (feature)
+"""
+
+STAGE_HISTOGRAMS_SQL = f"""
+WITH {_STAGES}, st AS (SELECT * FROM stages WHERE life_stage IS NOT NULL),
+{histogram_sql("st", "fleet, life_stage", "sensor_11", 30)}
+"""
+
+_DIFFS = f"""{CURRENT_ROWS_SQL},
+diffs AS (
+  SELECT fleet, unit_id, cycle,
+         {", ".join(f"{c} - lag({c}) OVER (PARTITION BY unit_id ORDER BY cycle) AS {c}_diff" for c in SENSORS)}
+  FROM train_rows
+)"""
+
+CYCLE_DIFFS_SQL = f"WITH {_DIFFS} SELECT * FROM diffs"
+
+SENSOR_NOISE_SQL = f"""
+WITH {_DIFFS}, {POSITIONS_SQL},
+long AS ({unpivot_sql("diffs", "fleet", [f"{c}_diff" for c in SENSORS])}),
+agg AS (
+  SELECT fleet, replace(feature, '_diff', '') AS feature, CAST(count(value) AS BIGINT) AS n_diffs,
+         stddev_samp(value) AS noise_std
+  FROM long GROUP BY fleet, feature
+)
+SELECT a.fleet, a.feature, a.n_diffs, a.noise_std,
+       CAST(row_number() OVER (PARTITION BY a.fleet ORDER BY round(a.noise_std, 6) ASC NULLS LAST, p.position) AS BIGINT) AS rank
+FROM agg a JOIN positions p USING (feature)
+"""
+
+ROLLING_MEAN_SQL = f"""
+WITH {CURRENT_ROWS_SQL}
+SELECT fleet, unit_id, cycle, sensor_15 AS value,
+       CASE WHEN count(sensor_15) OVER w = 10 THEN avg(sensor_15) OVER w END AS rolling_mean
+FROM train_rows
+WINDOW w AS (PARTITION BY unit_id ORDER BY cycle ROWS BETWEEN 5 PRECEDING AND 4 FOLLOWING)
+"""
+
+_SETTINGS_LONG = f"""{CURRENT_ROWS_SQL},
+settings_long AS ({unpivot_sql("train_rows", "fleet", SETTINGS)})"""
+
+SETTING_HISTOGRAMS_SQL = f"WITH {_SETTINGS_LONG}, {histogram_sql('settings_long', 'fleet, feature', 'value', 30)}"
+SETTING_DENSITY_SQL = f"WITH {_SETTINGS_LONG}, {kde_sql('settings_long', 'fleet, feature', 'value', 30)}"
+
+UNIT_SENSOR_STATS_SQL = f"""
+WITH {CURRENT_ROWS_SQL}, long AS ({_SENSOR_LONG})
+SELECT fleet, unit_id, feature, avg(value) AS mean, stddev_samp(value) AS std
+FROM long GROUP BY fleet, unit_id, feature
+"""
+
+INITIAL_CONDITION_SQL = f"""
+WITH {CURRENT_ROWS_SQL}, long AS ({_SENSOR_LONG})
+SELECT fleet, unit_id, feature, avg(value) AS mean
+FROM long WHERE cycle <= 10 GROUP BY fleet, unit_id, feature
+"""
