@@ -1,7 +1,8 @@
 """Pairwise Pearson correlation per group, with pairwise-complete rows.
 
 Each input row is expanded into one (pair, x, y) row per requested pair inside
-the scan's code-generated stage, then one hash aggregate keyed by
+the scan's code-generated stage (the row's values travel as one array and a
+pair is a pair of indices into it), then one hash aggregate keyed by
 (group, pair) accumulates ``regr_sxy``, ``regr_sxx`` and ``regr_syy``. Those
 are Spark's numerically stable co-moments, merged across partial aggregates,
 so only fixed-size buffers cross the shuffle. ``try_divide`` keeps a zero
@@ -33,23 +34,26 @@ def pair_correlations(
     """
     names_a = F.array(*[F.lit(a) for a, _ in pairs])
     names_b = F.array(*[F.lit(b) for _, b in pairs])
-
-    def both(v: str, other: str):
-        # Only rows where both values are present take part in a pair.
-        return F.when(F.col(other).isNotNull(), F.col(v).cast("double"))
-
-    expanded = df.select(
+    # Each row carries its values once, as an array; pairs are indices into it,
+    # so the generated code stays small whatever the number of pairs.
+    columns = sorted({c for pair in pairs for c in pair})
+    slot = {c: i for i, c in enumerate(columns)}
+    index_a = F.array(*[F.lit(slot[a]) for a, _ in pairs])
+    index_b = F.array(*[F.lit(slot[b]) for _, b in pairs])
+    values = F.array(*[F.col(c).cast("double") for c in columns])
+    exploded = df.select(
         *group,
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("_pair"), both(a, b).alias("_x"), both(b, a).alias("_y")
-                    )
-                    for i, (a, b) in enumerate(pairs)
-                ]
-            )
-        ),
+        values.alias("_v"),
+        F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))).alias("_pair"),
+    )
+    x = F.col("_v")[index_a[F.col("_pair")]]
+    y = F.col("_v")[index_b[F.col("_pair")]]
+    # Only rows where both values are present take part in a pair.
+    expanded = exploded.select(
+        *group,
+        "_pair",
+        F.when(y.isNotNull(), x).alias("_x"),
+        F.when(x.isNotNull(), y).alias("_y"),
     )
     moments = expanded.groupBy(*group, "_pair").agg(
         F.regr_sxy("_y", "_x").alias("sxy"),
@@ -89,13 +93,16 @@ def corr_matrix(
     """
     pairs = upper_pairs(features) + [(f, f) for f in features]
     half = pair_correlations(df, pairs, group)
-    mirror = half.where(F.col("feature_a") != F.col("feature_b")).select(
-        *group,
-        F.col("feature_b").alias("feature_a"),
-        F.col("feature_a").alias("feature_b"),
-        "r",
+    a, b, r = F.col("feature_a"), F.col("feature_b"), F.col("r")
+    both_orders = F.when(
+        a == b, F.array(F.struct(a.alias("feature_a"), b.alias("feature_b"), r.alias("r")))
+    ).otherwise(
+        F.array(
+            F.struct(a.alias("feature_a"), b.alias("feature_b"), r.alias("r")),
+            F.struct(b.alias("feature_a"), a.alias("feature_b"), r.alias("r")),
+        )
     )
-    return half.unionByName(mirror)
+    return half.select(*group, F.inline(both_orders))
 
 
 def corr_with(

@@ -3,8 +3,8 @@
 Counts come from one wide aggregate per (fleet, split); only fixed-size
 buffers cross the shuffle. Exact distinct counts go through the long form:
 one aggregate collapses (group, feature, value) combinations, partially
-before its shuffle, and a second counts them. ``approx_distinct_counts`` uses
-HyperLogLog++ sketches instead, a fixed size per column.
+before its shuffle, and a second counts them. ``approx_distinct_counts`` keeps
+a fixed-size HyperLogLog++ sketch per (group, feature) instead.
 """
 
 from __future__ import annotations
@@ -100,12 +100,16 @@ def distinct_counts(readings: DataFrame) -> DataFrame:
 
 
 def approx_distinct_counts(readings: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """``fleet, split, feature, n_distinct_approx`` from HyperLogLog++ sketches."""
-    vals = _layout_values(readings)
-    wide = vals.groupBy(*GROUP).agg(
-        *[F.approx_count_distinct(c, rsd).cast("bigint").alias(f"n_distinct_approx__{c}") for c in LAYOUT]
+    """``fleet, split, feature, n_distinct_approx`` from HyperLogLog++ sketches.
+
+    One sketch per (fleet, split, feature) over the long form: each group's
+    buffer is fixed-size, and 26 narrow aggregates are far cheaper than one
+    aggregate row holding 26 sketches. rsd 0.02 keeps the error well inside 10%.
+    """
+    long = to_long(_layout_values(readings), GROUP, LAYOUT)
+    return long.groupBy(*GROUP, "feature").agg(
+        F.approx_count_distinct("value", rsd).cast("bigint").alias("n_distinct_approx")
     )
-    return _layout_long(wide, ["n_distinct_approx"]).select(*GROUP, "feature", "n_distinct_approx")
 
 
 def constant_columns(readings: DataFrame) -> DataFrame:
