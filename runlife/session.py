@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -28,10 +29,15 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A path under the cluster's shared checkpoint folder.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    jobs that keep state or cut lineage write there, never to a machine-local
-    temporary folder.
+    jobs that keep state or cut lineage write there. Only a local-mode session
+    without that setting gets a fresh temporary folder of its own; on a
+    cluster the setting is required, since a machine-local folder would not be
+    visible to the executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="runlife-ckpt-"))
+        root = spark.sparkContext.getCheckpointDir()
     return os.path.join(root, *parts)
