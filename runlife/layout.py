@@ -34,10 +34,8 @@ TEST = "test"
 STAGES = [("Early-life", 1, 0.2), ("Mid-life", 2, 0.8), ("Late-life", 3, 1.0)]
 STAGE_LABELS = [label for label, _, _ in STAGES]
 
-# Default engines and sensors of the exploratory charts.
+# Default sensors of the per-engine panel of trend charts.
 PANEL_FEATURES = ["sensor_1", "sensor_5", "sensor_4", "sensor_9", "sensor_15", "sensor_8"]
-TRACE_UNITS = [15, 55, 25, 75, 90]
-RUL_TRACE_UNITS = [1, 20, 50, 60, 70, 88, 90]
 
 
 def dtype_of(name: str) -> str:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from runlife.functions.columns import to_long
-from runlife.layout import FLEET, PANEL_FEATURES, RUL_TRACE_UNITS, SENSORS, SETTINGS
+from runlife.layout import FLEET, PANEL_FEATURES, SENSORS, SETTINGS
 from runlife.operators import distributions, lifecycle, signals, stages, traces, units
 from runlife.plans.base import load_current, load_current_train
 from runlife.plans.sql import (
@@ -105,17 +105,29 @@ def initial_condition(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 
 def rul_aligned_traces(
-    spark: SparkSession, root: str, unit_ids=tuple(RUL_TRACE_UNITS), feature: str = "sensor_21"
+    spark: SparkSession, root: str, unit_ids=None, feature: str = "sensor_21"
 ) -> DataFrame:
-    """Chosen train engines' series of one sensor against cycles to failure."""
-    return traces.rul_aligned_traces(load_current_train(spark, root), list(unit_ids), feature)
+    """Chosen train engines' series of one sensor against cycles to failure.
+
+    Without a list, each fleet's longest-lived train engine is chosen.
+    """
+    rows = load_current_train(spark, root)
+    chosen = traces.longest_engines(rows) if unit_ids is None else list(unit_ids)
+    return traces.rul_aligned_traces(rows, chosen, feature)
 
 
 def unit_sensor_panel(
-    spark: SparkSession, root: str, unit_id: int = 1, features=tuple(PANEL_FEATURES)
+    spark: SparkSession, root: str, unit_id: int | None = None, features=tuple(PANEL_FEATURES)
 ) -> DataFrame:
-    """Several features of one engine in long form."""
-    return traces.unit_sensor_panel(load_current(spark, root), unit_id, list(features))
+    """Several features of one engine in long form.
+
+    Without an engine, the longest-lived train engine of all fleets is shown.
+    """
+    rows = load_current(spark, root)
+    if unit_id is None:
+        chosen = traces.longest_engines(load_current_train(spark, root), per=())
+        return traces.unit_sensor_panel(rows, chosen, list(features))
+    return traces.unit_sensor_panel(rows, unit_id, list(features))
 
 
 _SENSOR_LONG = unpivot_sql("train_rows", "fleet, unit_id, cycle", SENSORS)

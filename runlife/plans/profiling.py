@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runlife.layout import FEATURES, LAYOUT, POSITION, SENSORS, TRACE_UNITS, dtype_of
+from runlife.layout import FEATURES, LAYOUT, POSITION, SENSORS, dtype_of
 from runlife.operators import current, lifecycle, profile, traces
 from runlife.plans.base import load_current, load_current_train
 from runlife.plans.sql import CURRENT_ROWS_SQL
@@ -62,10 +62,15 @@ def cycle_count_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def multi_unit_traces(
-    spark: SparkSession, root: str, unit_ids=tuple(TRACE_UNITS), features=tuple(SENSORS)
+    spark: SparkSession, root: str, unit_ids=None, features=tuple(SENSORS)
 ) -> DataFrame:
-    """Every sensor's series for a chosen set of engines."""
-    return traces.multi_unit_traces(load_current(spark, root), list(unit_ids), list(features))
+    """Every sensor's series for a chosen set of engines.
+
+    Without a list, each fleet's longest-lived train engine is chosen.
+    """
+    rows = load_current(spark, root)
+    chosen = traces.longest_engines(load_current_train(spark, root)) if unit_ids is None else list(unit_ids)
+    return traces.multi_unit_traces(rows, chosen, list(features))
 
 
 def unit_trace(
