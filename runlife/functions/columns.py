@@ -24,14 +24,6 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c.cast("double"))
 
 
-def clean_features(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Replace NaN by NULL in the given double columns, keeping all others."""
-    feats = set(features)
-    return df.select(
-        *[nan_to_null(c).alias(c) if c in feats else F.col(c) for c in df.columns]
-    )
-
-
 def to_long(
     df: DataFrame,
     ids: Sequence[str],

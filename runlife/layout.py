@@ -32,7 +32,6 @@ TEST = "test"
 
 # Life stages: label, order and the right-closed upper edge of life progress.
 STAGES = [("Early-life", 1, 0.2), ("Mid-life", 2, 0.8), ("Late-life", 3, 1.0)]
-STAGE_LABELS = [label for label, _, _ in STAGES]
 
 # Default sensors of the per-engine panel of trend charts.
 PANEL_FEATURES = ["sensor_1", "sensor_5", "sensor_4", "sensor_9", "sensor_15", "sensor_8"]
@@ -41,8 +40,3 @@ PANEL_FEATURES = ["sensor_1", "sensor_5", "sensor_4", "sensor_9", "sensor_15", "
 def dtype_of(name: str) -> str:
     """Spark SQL type name of a layout column."""
     return "bigint" if name in (UNIT, CYCLE) else "double"
-
-
-def feature_number(name: str) -> int:
-    """Layout position used to order features and break ties."""
-    return POSITION[name]

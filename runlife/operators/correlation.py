@@ -17,8 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlife.functions.columns import pearson, rank_key, ranked
-from runlife.layout import FLEET, POSITION, SENSORS, SETTINGS
+from runlife.functions.columns import feature_position, pearson, rank_key, ranked
+from runlife.layout import FLEET, SENSORS, SETTINGS
 
 Pair = tuple[str, str]
 
@@ -145,11 +145,14 @@ def corr_pairs(df: DataFrame, features: Sequence[str] = SENSORS) -> DataFrame:
     Rank by r rounded to 6 decimals, descending; ties by a's then b's position.
     """
     pairs = pair_correlations(df, upper_pairs(features)).where(F.col("r").isNotNull())
-    pos = F.create_map(*[x for name, p in POSITION.items() for x in (F.lit(name), F.lit(p))])
     return ranked(
         pairs,
         [FLEET],
-        [rank_key("r").desc(), pos[F.col("feature_a")].asc(), pos[F.col("feature_b")].asc()],
+        [
+            rank_key("r").desc(),
+            feature_position(F.col("feature_a")).asc(),
+            feature_position(F.col("feature_b")).asc(),
+        ],
     )
 
 

@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlife.functions.columns import ranked, to_long
-from runlife.layout import CYCLE, FLEET, POSITION, SENSORS, UNIT
+from runlife.functions.columns import feature_position, ranked, to_long
+from runlife.layout import CYCLE, FLEET, SENSORS, UNIT
 
 
 def _readings_long(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -110,21 +110,17 @@ def outlier_summary(
     )
 
 
-def _by_position() -> Column:
-    return F.create_map(*[x for name, p in POSITION.items() for x in (F.lit(name), F.lit(p))])
-
-
 def outlier_counts(summary: DataFrame) -> DataFrame:
     """``fleet, feature, n_outliers, rank``: most first, ties by sensor number."""
     out = summary.select(FLEET, "feature", "n_outliers")
-    return ranked(out, [FLEET], [F.col("n_outliers").desc(), _by_position()[F.col("feature")].asc()])
+    return ranked(out, [FLEET], [F.col("n_outliers").desc(), feature_position(F.col("feature")).asc()])
 
 
 def outlier_percentages(summary: DataFrame) -> DataFrame:
     """``fleet, feature, pct, rank``: share of the fleet's rows that are outliers."""
     pct = F.col("n_outliers") / F.col("n_rows") * F.lit(100.0)
     out = summary.select(FLEET, "feature", pct.alias("pct"))
-    return ranked(out, [FLEET], [F.col("pct").desc(), _by_position()[F.col("feature")].asc()])
+    return ranked(out, [FLEET], [F.col("pct").desc(), feature_position(F.col("feature")).asc()])
 
 
 def top_outlier_sensor(counts: DataFrame) -> DataFrame:

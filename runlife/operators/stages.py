@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlife.functions.columns import rank_key, ranked, safe_ratio
-from runlife.layout import FLEET, POSITION, SENSORS, STAGES
+from runlife.functions.columns import feature_position, rank_key, ranked, safe_ratio
+from runlife.layout import FLEET, SENSORS, STAGES
 from runlife.operators.distributions import histogram
 
 EARLY, MID, LATE = (label for label, _, _ in STAGES)
@@ -30,10 +30,6 @@ def _unpivot_small(wide: DataFrame, keys: Sequence[str], features: Sequence[str]
     )
 
 
-def _position(features: Sequence[str]):
-    return F.create_map(*[x for c in features for x in (F.lit(c), F.lit(POSITION.get(c, 0)))])
-
-
 def staged(rows: DataFrame) -> DataFrame:
     """Rows that have a life stage (``with_life_stage`` output)."""
     return rows.where(F.col("life_stage").isNotNull())
@@ -128,11 +124,10 @@ def relative_change(early_late: DataFrame, tolerance: float = 1e-9) -> DataFrame
         .otherwise(safe_ratio(l_ - e, F.abs(e)))
     )
     out = early_late.select(FLEET, "feature", change.alias("relative_change"))
-    pos = F.create_map(*[x for c, p in POSITION.items() for x in (F.lit(c), F.lit(p))])
     return ranked(
         out,
         [FLEET],
-        [F.abs(rank_key("relative_change")).desc_nulls_last(), pos[F.col("feature")].asc()],
+        [F.abs(rank_key("relative_change")).desc_nulls_last(), feature_position(F.col("feature")).asc()],
     )
 
 
