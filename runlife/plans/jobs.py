@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlife.functions.columns import to_long
-from runlife.layout import CYCLE, FLEET, LAYOUT, PANEL_FEATURES, SENSORS, SETTINGS, SPLIT, TRAIN, UNIT
+from runlife.layout import CYCLE, FLEET, LAYOUT, PANEL_FEATURES, SENSORS, SETTINGS, SPLIT, TEST, TRAIN, UNIT
 from runlife.operators import (
     correlation,
     current,
@@ -30,6 +30,8 @@ from runlife.operators import (
     lifecycle,
     outliers,
     profile,
+    regimes,
+    regression,
     signals,
     stages,
     traces,
@@ -37,7 +39,13 @@ from runlife.operators import (
 )
 from runlife.session import build_session, shared_dir
 from runlife.sources import landed
-from runlife.sources.tables import read_cycle_corrections, read_engine_cycles, read_landed_lines
+from runlife.sources.tables import (
+    read_cycle_corrections,
+    read_engine_cycles,
+    read_fleets,
+    read_landed_lines,
+    read_rul_labels,
+)
 
 
 def _save(df: DataFrame, output: str, name: str) -> str:
@@ -173,6 +181,40 @@ def merge_corrections(spark: SparkSession, tables: str, output: str) -> DataFram
     return _saved(spark, current.merge_corrections(cur, read_cycle_corrections(spark, tables)), output, "merged")
 
 
+def current_table(spark: SparkSession, tables: str, output: str) -> DataFrame:
+    """The current reading per engine and cycle, written as the base table."""
+    return _saved(spark, current.current_rows(read_engine_cycles(spark, tables)), output, "current_engine_cycles")
+
+
+def train_rul_table(spark: SparkSession, tables: str, output: str, fleets: Sequence[str] | None = None) -> DataFrame:
+    """Train readings with their remaining useful life, written as a table."""
+    rows = _saved(spark, current_train(spark, tables, fleets), output, "current_train_rows")
+    return _saved(spark, lifecycle.train_rul(rows), output, "train_rul")
+
+
+def regimes_job(spark: SparkSession, tables: str, output: str) -> DataFrame:
+    """Operating regimes per fleet and the regime of every reading."""
+    shared_dir(spark)  # reliable checkpoints need the shared folder
+    rows = _saved(spark, current.current_rows(read_engine_cycles(spark, tables)), output, "current_engine_cycles")
+    clusters, assignment = regimes.operating_regimes(rows, read_fleets(spark, tables))
+    clusters = _saved(spark, clusters, output, "operating_condition_clusters")
+    _save(assignment, output, "regime_assignment")
+    return clusters
+
+
+def rul_model_job(spark: SparkSession, tables: str, output: str) -> DataFrame:
+    """Fit one RUL model per fleet, write predictions and the error per fleet."""
+    shared_dir(spark)  # reliable checkpoints need the shared folder
+    rows = _saved(spark, current.current_rows(read_engine_cycles(spark, tables)), output, "current_engine_cycles")
+    train = _saved(spark, lifecycle.train_rul(rows.where(F.col(SPLIT) == TRAIN)), output, "train_rul")
+    test_last = regression.last_cycle_rows(rows.where(F.col(SPLIT) == TEST), read_rul_labels(spark, tables))
+    fleets = [r[FLEET] for r in read_fleets(spark, tables).select(FLEET).orderBy(FLEET).collect()]
+    predictions, errors = regression.fit_predict(train, test_last, fleets)
+    predictions = _saved(spark, predictions, output, "rul_predictions")
+    _save(errors, output, "rul_errors")
+    return predictions
+
+
 def job_dir(spark: SparkSession, name: str, tables: str) -> str:
     """Output folder of a job run from a report: one per job and input location."""
     return shared_dir(spark, "runlife-jobs", name, hashlib.sha1(tables.encode()).hexdigest()[:12])
@@ -190,7 +232,10 @@ def life_stage_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="runlife.plans.jobs", description=__doc__.split("\n")[0])
-    parser.add_argument("job", choices=["degradation", "life-stage", "profile", "ingest", "merge"])
+    parser.add_argument(
+        "job",
+        choices=["current", "train-rul", "degradation", "life-stage", "profile", "ingest", "merge", "regimes", "rul-model"],
+    )
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet")
     parser.add_argument("--output", required=True, help="folder for the result tables")
     parser.add_argument("--fleets", default="", help="comma-separated fleet codes (default: all)")
@@ -210,6 +255,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         ingest_files(spark, args.tables, args.output)
     elif args.job == "merge":
         merge_corrections(spark, args.tables, args.output)
+    elif args.job == "current":
+        current_table(spark, args.tables, args.output)
+    elif args.job == "train-rul":
+        train_rul_table(spark, args.tables, args.output, fleets)
+    elif args.job == "regimes":
+        regimes_job(spark, args.tables, args.output)
+    elif args.job == "rul-model":
+        rul_model_job(spark, args.tables, args.output)
 
 
 if __name__ == "__main__":
