@@ -111,3 +111,14 @@ def test_degradation_job_writes_and_reruns(spark, tables, scratch_dir):
         assert os.path.isdir(os.path.join(scratch_dir, name))
     again = jobs.degradation_eda(spark, tables, scratch_dir, fleets=["F01", "F02"])
     assert sorted(again.collect()) == sorted(first)
+
+
+def test_rul_model_beats_the_fleet_mean_on_held_out_engines(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.01")
+    pred = readings.rul_regression(spark, tables)
+    mean_rul = degradation.train_rul(spark, tables).groupBy("fleet").agg(F.avg("rul").alias("m"))
+    r = pred.join(mean_rul, "fleet").agg(
+        F.sqrt(F.avg((F.col("predicted_rul") - F.col("true_rul")) ** 2)).alias("model"),
+        F.sqrt(F.avg((F.col("m") - F.col("true_rul")) ** 2)).alias("naive"),
+    ).collect()[0]
+    assert r["model"] < r["naive"]
