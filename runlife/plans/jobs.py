@@ -39,6 +39,7 @@ from runlife.operators import (
 )
 from runlife.session import build_session, shared_dir
 from runlife.sources import landed
+from runlife.sources.text_files import read_landed_text
 from runlife.sources.tables import (
     read_cycle_corrections,
     read_engine_cycles,
@@ -166,9 +167,19 @@ def data_quality(
     return _saved(spark, profile.data_quality_profile(raw), output, "profile")
 
 
-def ingest_files(spark: SparkSession, tables: str, output: str) -> DataFrame:
-    """Landed text files to typed telemetry, label and quarantine tables."""
-    classified = landed.classify_lines(landed.latest_landing(read_landed_lines(spark, tables)))
+def ingest_files(
+    spark: SparkSession, tables: str, output: str, text_files: str | None = None
+) -> DataFrame:
+    """Landed text files to typed telemetry, label and quarantine tables.
+
+    Lines come from the ``landed_lines`` table, or straight from text files
+    under ``text_files`` (named relative to that folder).
+    """
+    if text_files:
+        lines = read_landed_text(spark, text_files.rstrip("/") + "/**/*.txt", base=text_files)
+    else:
+        lines = read_landed_lines(spark, tables)
+    classified = landed.classify_lines(landed.latest_landing(lines))
     classified = _saved(spark, classified, output, "_classified")
     _save(landed.quarantine(classified), output, "quarantine")
     _save(landed.typed_labels(classified), output, "rul_labels")
@@ -240,6 +251,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--output", required=True, help="folder for the result tables")
     parser.add_argument("--fleets", default="", help="comma-separated fleet codes (default: all)")
     parser.add_argument("--units", default="", help="comma-separated engine ids for traces")
+    parser.add_argument("--text-files", default=None, help="ingest: folder of landed .txt files")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(f"runlife-{args.job}", args.master)
@@ -252,7 +264,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         unit_ids = [int(u) for u in args.units.split(",") if u] or None
         data_quality(spark, args.tables, args.output, unit_ids, fleets)
     elif args.job == "ingest":
-        ingest_files(spark, args.tables, args.output)
+        ingest_files(spark, args.tables, args.output, args.text_files)
     elif args.job == "merge":
         merge_corrections(spark, args.tables, args.output)
     elif args.job == "current":

@@ -68,3 +68,28 @@ def test_inferred_types(spark):
     assert types[1] == ("bigint", 2)
     assert types[3] == ("double", 2)
     assert types[26] == ("double", 1)
+
+
+def test_text_files_round_trip(spark, scratch_dir):
+    import os
+
+    from runlife.sources.text_files import read_landed_text
+
+    # Made-up landed files: a telemetry file with a blank and a junk line, and labels.
+    folder = os.path.join(scratch_dir, "incoming", "F05")
+    os.makedirs(folder)
+    good = " ".join(GOOD)
+    with open(os.path.join(folder, "test_F05_b3.txt"), "w") as f:
+        f.write(good + "\n\n" + "not a reading\n" + good.replace("7 12", "8 1", 1) + "\n")
+    with open(os.path.join(folder, "rul_F05_b3.txt"), "w") as f:
+        f.write("31 \n44 \n")
+    lines = read_landed_text(spark, os.path.join(scratch_dir, "incoming", "*", "*.txt"), base=scratch_dir)
+    got = sorted((r["file_name"], r["line_no"], r["line"]) for r in lines.collect())
+    assert got[0] == ("incoming/F05/rul_F05_b3.txt", 1, "31 ")
+    assert [g[1] for g in got if "test_" in g[0]] == [1, 2, 3, 4]
+    typed = landed.ingest_telemetry(lines).collect()
+    assert sorted((r["unit_no"], r["cycle"]) for r in typed) == [(7, 12), (8, 1)]
+    assert {r["split"] for r in typed} == {"test"}
+    labels = sorted((r["unit_no"], r["rul"]) for r in landed.ingest_labels(lines).collect())
+    assert labels == [(1, 31), (2, 44)]
+    assert [q["line_no"] for q in landed.telemetry_quarantine(lines).collect()] == [3]
