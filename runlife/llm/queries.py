@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runlife.llm import licenses, mixing, pieces
+from runlife.llm import licenses, mixing, near_text, near_vectors, neighbours, pieces
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -24,3 +24,19 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licenses that each document names or quotes."""
     return licenses.scan_licenses(_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of near-duplicates of each document, with its smallest id kept."""
+    return near_text.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings with equal labels."""
+    return near_vectors.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten nearest embeddings of every hundredth one."""
+    rows = _table(spark, tables_dir, "embeddings")
+    return neighbours.nearest(rows, rows.where("vec_id % 100 = 0"), 10)
