@@ -3,15 +3,15 @@
 A document's set holds its distinct runs of five words. Documents with equal word
 sequences form one class, and only classes are compared. Each class gets MinHash
 samples. Samples taken together in bands give buckets, and documents that share a
-bucket are candidates. All samples are also folded into a bitmap by parity (an odd
-sketch): the number of bits in which two bitmaps differ tells the similarity of two
-documents precisely where it is high. Candidates that pass it are compared on
-their full sets.
+bucket are candidates. A second kind of samples, the smallest hash in each of many
+bins, is folded into a bitmap by parity (an odd sketch): the number of bits in which
+two bitmaps differ tells the similarity of two documents precisely where it is high.
+Candidates that pass it are compared on their full sets.
 
 A bucket may hold a third of all documents, so its pairs are never listed. First
-each member is tried with one document of its bucket, which joins up groups of
+each member is tried with one leader of its buckets, which joins up groups of
 copies. After that only members that are not yet in the group of their bucket's
-leader are tried with all others.
+leader meet the others: first the most similar one, then all that are still apart.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlife.llm.components import components
@@ -30,11 +30,11 @@ from runlife.llm.workers import ship
 SHINGLE = 5
 BANDS = 26
 ROWS = 6
-SKETCH_BITS = 512
-# Documents at the threshold have band hashes in common with probability 1 - 5e-6.
-# The sketch of 156 samples errs by 0.03 (one standard deviation), so it sifts 0.15
-# below the threshold.
-MARGIN = 0.15
+BINS = 512
+SKETCH_BITS = 1024
+# Documents with a similarity of 0.85 share a bucket with probability 1 - 5e-6. The
+# sketch sifts this many standard deviations beyond what is expected at the threshold.
+DEVIATIONS = 5
 
 _SIGNED = "doc_id long, n_shingles long, text_high long, text_low long, bands array<long>, sketch array<long>"
 
@@ -97,8 +97,14 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 bands = np.zeros((len(rows), BANDS), dtype=np.uint64)
                 for i in range(ROWS):
                     bands = mix(bands ^ numbered[:, i * BANDS : (i + 1) * BANDS])
-                bits = np.zeros((len(rows), SKETCH_BITS), dtype=np.uint8)
-                np.bitwise_xor.at(bits, (np.arange(len(rows))[:, None], (numbered >> np.uint64(20)) % np.uint64(SKETCH_BITS)), 1)
+                owner = np.repeat(np.arange(len(rows)), sizes[rows])
+                spot = mix(distinct)
+                order = np.lexsort((spot, owner))  # the bin is the value's top bits
+                owner, spot = owner[order], spot[order]
+                cell = owner * BINS + (spot >> np.uint64(64 - BINS.bit_length() + 1)).astype(np.int64)
+                least = np.concatenate([[True], cell[1:] != cell[:-1]])
+                place = owner[least] * SKETCH_BITS + (mix(spot[least]) % np.uint64(SKETCH_BITS)).astype(np.int64)
+                bits = (np.bincount(place, minlength=len(rows) * SKETCH_BITS) & 1).astype(np.uint8).reshape(len(rows), -1)
                 sketches = np.packbits(bits, axis=1).view(np.int64)
             lists = []
             for values in (bands.view(np.int64), sketches):
@@ -144,9 +150,48 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(_linked(percent), "a long, b long")
 
 
-def _difference(x: str, y: str):
-    """Bits in which two sketches differ."""
-    return sum((F.bit_count(F.get(x, i).bitwiseXOR(F.get(y, i))) for i in range(SKETCH_BITS // 64)), start=F.lit(0))
+def _sifted(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) whose sketches allow for the wanted similarity, with the bits in which they differ."""
+    for side in "ab":
+        pairs = pairs.join(sketches.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"sketch_{side}"), F.col("n_shingles").alias(f"n_{side}")), side)
+    return pairs.withColumn("differ", _difference()).where(F.col("differ") <= _most_bits(percent)).select("a", "b", "differ")
+
+
+def _difference() -> Column:
+    words = range(SKETCH_BITS // 64)
+    return sum((F.bit_count(F.get("sketch_a", i).bitwiseXOR(F.get("sketch_b", i))) for i in words), start=F.lit(0))
+
+
+def _most_bits(percent: int) -> Column:
+    """Bits in which the sketches of two sets of sizes n_a and n_b may differ at a similarity of ``percent``."""
+    share = percent / 100
+    filled = lambda n: BINS * (1 - F.exp(-n / BINS))  # bins with a sample
+    union = (F.col("n_a") + F.col("n_b")) / (1 + share)
+    samples = F.greatest(F.lit(0.0), filled(F.col("n_a")) + filled(F.col("n_b")) - 2 * share * filled(union))
+    spread = 1.3 * F.sqrt(samples) * filled(union) / BINS + 1
+    return SKETCH_BITS / 2 * (1 - F.exp(-2 * (samples + DEVIATIONS * spread) / SKETCH_BITS))
+
+
+def _nearest(pairs: DataFrame) -> DataFrame:
+    """For each b, the a that differs least."""
+    return pairs.groupBy("b").agg(F.min_by("a", F.struct("differ", "a")).alias("a")).select("a", "b")
+
+
+def _apart(shared: DataFrame, links: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a bucket but no group, where one is outside the group of the bucket's leader."""
+    groups = components(links)
+    placed = shared.join(groups.select(F.col("id").alias("doc_id"), F.col("component").alias("group")), "doc_id", "left").join(
+        groups.select(F.col("id").alias("leader"), F.col("component").alias("leading")), "leader", "left"
+    )
+    placed = placed.select("band", "bucket", "doc_id", F.coalesce("group", "doc_id").alias("group"), F.coalesce("leading", "leader").alias("leading"))
+    placed = placed.checkpoint()
+    outside = placed.where("group <> leading").join(sketches, "doc_id")
+    outside = outside.select("band", "bucket", F.col("doc_id").alias("b"), F.col("group").alias("group_b"), F.col("sketch").alias("sketch_b"), F.col("n_shingles").alias("n_b"))
+    open_buckets = outside.select("band", "bucket").distinct()
+    others = placed.join(open_buckets, ["band", "bucket"], "left_semi").join(sketches, "doc_id")
+    others = others.select("band", "bucket", F.col("doc_id").alias("a"), "group", F.col("sketch").alias("sketch_a"), F.col("n_shingles").alias("n_a"))
+    met = others.join(outside, ["band", "bucket"]).where((F.col("group") != F.col("group_b")) & (_difference() <= _most_bits(percent)))
+    return met.select("a", "b", _difference().alias("differ")).distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -165,35 +210,17 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     signed = docs.mapInArrow(_sign, _SIGNED).checkpoint()
     alike = ["text_high", "text_low", "n_shingles"]
     classes = signed.where("n_shingles > 0").groupBy(*alike).agg(F.min_by(F.struct("bands", "sketch"), "doc_id").alias("of"), F.min("doc_id").alias("doc_id"))
-    members = classes.select("doc_id", "of.sketch", F.posexplode("of.bands").alias("band", "bucket"))
+    classes = classes.select("doc_id", *alike, "of.bands", "of.sketch").checkpoint()
+    sketches = classes.select("doc_id", "n_shingles", "sketch")
+    members = classes.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
     # Buckets with one member only have nothing to compare.
-    leaders = members.groupBy("band", "bucket").agg(F.min_by("sketch", "doc_id").alias("leader_sketch"), F.min("doc_id").alias("leader"), F.count("*").alias("n"))
-    shared = members.join(leaders.where("n > 1"), ["band", "bucket"]).checkpoint()
-    expected = BANDS * ROWS * 2 * (1 - (percent / 100 - MARGIN))
-    most = int(SKETCH_BITS / 2 * (1 - np.exp(-2 * expected / SKETCH_BITS)))
-    # Of the leaders that a document may be linked with, the most similar one is tried.
-    nearest = (
-        shared.where("leader < doc_id")
-        .withColumn("differ", _difference("sketch", "leader_sketch"))
-        .where(F.col("differ") <= most)
-        .groupBy(F.col("doc_id").alias("b"))
-        .agg(F.min_by("leader", F.struct("differ", "leader")).alias("a"))
-    )
-    first = _verified(nearest.select("a", "b"), docs, percent).checkpoint()
-    groups = components(first)
-    # What is still apart: a member outside the group of its bucket's leader meets all members of other groups.
-    of_member = groups.select(F.col("id").alias("doc_id"), "component")
-    of_leader = groups.select(F.col("id").alias("leader"), F.col("component").alias("leading"))
-    placed = shared.join(of_member, "doc_id", "left").join(of_leader, "leader", "left")
-    placed = placed.select("band", "bucket", "doc_id", "sketch", F.coalesce("component", "doc_id").alias("group"), F.coalesce("leading", "leader").alias("leading"))
-    outside = placed.where("group <> leading").select("band", "bucket", F.col("doc_id").alias("b"), F.col("sketch").alias("sketch_b"), F.col("group").alias("group_b"))
-    rest = (
-        placed.join(outside, ["band", "bucket"])
-        .where((F.col("group") != F.col("group_b")) & (_difference("sketch", "sketch_b") <= most))
-        .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b"))
-        .distinct()
-    )
-    links = first.union(_verified(rest, docs, percent))
+    leaders = members.groupBy("band", "bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = members.join(leaders, ["band", "bucket"]).checkpoint()
+    led = shared.where("leader < doc_id").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
+    links = _verified(_nearest(_sifted(led, sketches, percent)), docs, percent).checkpoint()
+    links = links.union(_verified(_nearest(_apart(shared, links, sketches, percent)), docs, percent)).checkpoint()
+    rest = _apart(shared, links, sketches, percent).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    links = links.union(_verified(rest, docs, percent))
     found = components(links).select(F.col("id").alias("_id"), "component")
     whole = classes.select(*alike, F.col("doc_id").alias("_id")).join(found, "_id", "left").select(*alike, F.coalesce("component", "_id").alias("_component"))
     component = F.coalesce("_component", "doc_id")
