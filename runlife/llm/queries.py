@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runlife.llm import licenses, mixing, near_text, near_vectors, neighbours, pieces
+from runlife.llm import licenses, mixing, near_text, near_vectors, neighbours, pieces, repeated_bytes, repeated_words
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -40,3 +40,13 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten nearest embeddings of every hundredth one."""
     rows = _table(spark, tables_dir, "embeddings")
     return neighbours.nearest(rows, rows.where("vec_id % 100 = 0"), 10)
+
+
+def repeated_word_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of words that stand elsewhere too."""
+    return repeated_words.summary(repeated_words.without_repeated_words(_table(spark, tables_dir, "documents")))
+
+
+def repeated_byte_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without strings that stood earlier in the corpus."""
+    return repeated_bytes.summary(repeated_bytes.without_repeated_bytes(_table(spark, tables_dir, "documents")))
