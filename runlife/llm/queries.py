@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from runlife.llm import licenses, mixing, near_text, near_vectors, neighbours, pieces, repeated_bytes, repeated_words
+from runlife.llm import licenses, mixing, near_text, near_vectors, neighbours, page_text, pieces, repeated_bytes, repeated_words, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -50,3 +51,16 @@ def repeated_word_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_byte_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without strings that stood earlier in the corpus."""
     return repeated_bytes.summary(repeated_bytes.without_repeated_bytes(_table(spark, tables_dir, "documents")))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document, from a network trained on the labels that are not held out."""
+    docs = _table(spark, tables_dir, "documents")
+    scored = toxicity.score(docs.select("doc_id", "text"), toxicity.train(docs, _table(spark, tables_dir, "labels")))
+    return scored.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    pages = page_text.extract_main_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
