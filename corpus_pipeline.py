@@ -1,28 +1,72 @@
-"""Preparing a training corpus: clean, deduplicate, mix and encode the documents in stages."""
+"""Preparing a training corpus: clean, deduplicate, mix and encode the documents in stages.
+
+Each stage takes (spark, docs, tables_dir) and returns the documents that go on, with
+the columns of ``docs``; the last one adds the piece ids.
+"""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from runlife.llm import pieces
+from runlife.llm import mixing, near_text, pieces, repeated_bytes, toxicity
 from runlife.session import shared_dir
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents whose toxicity score is below the threshold; the network learns from the labels table."""
+    network = toxicity.train(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    scored = toxicity.score(docs.select(F.struct("*").alias("doc"), "text"), network)
+    return scored.where(F.col("score") < toxicity.THRESHOLD).select("doc.*")
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The document with the smallest id of each group of near-duplicates."""
+    kept = near_text.near_duplicates(docs).where("kept").select("doc_id")
+    return docs.join(kept.distinct(), "doc_id", "left_semi")
+
+
+def cut_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Texts without strings that stood earlier; documents of which nothing is left go.
+
+    Where a cut falls inside a character, the rest of it becomes a replacement character.
+    """
+    cleaned = repeated_bytes.without_repeated_bytes(docs).where("n_removed > 0").select("doc_id", "n_bytes", "n_removed", F.make_valid_utf8(F.col("kept").cast("string")).alias("_kept"))
+    joined = docs.join(cleaned.dropDuplicates(["doc_id"]), "doc_id", "left").where("n_removed IS NULL OR n_removed < n_bytes")
+    joined = joined.withColumn("text", F.coalesce("_kept", "text"))
+    if "n_chars" in docs.columns:
+        joined = joined.withColumn("n_chars", F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(F.length("text")))
+    return joined.select(*docs.columns)
+
+
+def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The mix of sources at their target weights: a document comes once for each pass that takes words of it."""
+    mixed = mixing.mix_sources(docs).where("taken > 0").select("doc_id", F.ceil(F.col("taken") / F.col("size")).cast("int").alias("_passes"))
+    joined = docs.join(mixed.dropDuplicates(["doc_id"]), "doc_id")
+    return joined.withColumn("_pass", F.explode(F.sequence(F.lit(1), "_passes"))).select(*docs.columns)
+
+
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add the piece ids of each text and what they decode to."""
-    return pieces.decode_ids(pieces.encode_texts(docs))
+    """The documents with the piece ids of their texts, and the number of ids."""
+    return pieces.encode_texts(docs).withColumn("n_tokens", F.octet_length("piece_ids") / 4)
 
 
-STAGES = [("encode", encode)]
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near duplicates", drop_near_duplicates),
+    ("repeated strings", cut_repeated_strings),
+    ("source mix", mix_to_targets),
+    ("piece encoding", encode),
+]
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pass the documents through all stages; each result is written and read again by the next."""
+    """Pass the documents through all stages; each result is written to the shared folder and read by the next."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     folder = shared_dir(spark, f"corpus-{uuid.uuid4().hex}")
-    for name, stage in STAGES:
-        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    for number, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")
+        docs = spark.read.parquet(f"{folder}/{number}")
     return docs
