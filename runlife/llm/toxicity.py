@@ -93,43 +93,55 @@ class Network:
             np.maximum.at(scores, row[part], sigmoid(self._pool(states, mask)[1] @ self.w["out"] + self.w["bias"]))
         return scores
 
-    def fit(self, column: pa.Array, toxic: np.ndarray, steps: int = 240, seed: int = 5) -> None:
-        """Learn from whole texts with labels 0 and 1."""
-        words = Words(column, lower=True)
-        if not len(words.hash) or toxic.min() == toxic.max():
+    def fit(self, texts: pa.RecordBatch, toxic: np.ndarray, steps: int = 240, seed: int = 5) -> None:
+        """Learn from the column ``text`` and labels 0 and 1. Whole texts are read, a slice at a time."""
+        # How far each word bucket's documents lean to toxic ones, in standard deviations.
+        every, bad, first = np.zeros(1 << WORD_BITS), np.zeros(1 << WORD_BITS), 0
+        for part in slices(texts, "text"):
+            words = Words(part["text"], lower=True)
+            seen = np.unique(words.text_of << WORD_BITS | (words.hash >> np.uint64(64 - WORD_BITS)).astype(np.int64))
+            bucket, label = seen & (1 << WORD_BITS) - 1, toxic[first + (seen >> WORD_BITS)]
+            every += np.bincount(bucket, minlength=1 << WORD_BITS)
+            bad += np.bincount(bucket, weights=label, minlength=1 << WORD_BITS)
+            first += len(part)
+        if not every.any() or toxic.min() == toxic.max():
             self.w["bias"][:] = 4 * (toxic.mean() if len(toxic) else 0) - 2
             return
-        number, word, letters, counts = _features(words)
-        # How far each word bucket's documents lean to toxic ones, in standard deviations.
-        seen = np.unique(words.text_of << WORD_BITS | word[number])
-        bucket, label = seen & (1 << WORD_BITS) - 1, toxic[seen >> WORD_BITS]
-        every, bad = np.bincount(bucket, minlength=1 << WORD_BITS), np.bincount(bucket, weights=label, minlength=1 << WORD_BITS)
         expected = every * toxic.mean()
         lean = ((bad - expected) / np.sqrt(expected + 1)).astype(np.float32)
         # Leanings within chance count as none. A rare word's vector would only tell the
         # document that it stands in, so it is not trained.
         self.w["words"][:, 0] = np.clip((lean - 2.5) / 2, 0, 2)
         common = every >= LEAST_DOCUMENTS
-        row, start, length = _windows(words.counts, words.first[:-1])
-        highest = np.maximum.reduceat(np.append(lean[word[number]], -9), np.stack([start, start + length], 1).ravel())[::2]
-        order = np.lexsort((-highest, row))
-        rank = np.arange(len(row)) - np.searchsorted(row[order], row[order])
-        chosen = order[(rank == 0) | ((rank < 3) & (toxic[row[order]] == 0))]
-        target = toxic[row].astype(np.float32)
+        # Of a toxic document its most leaning window is learned from, of others the three most leaning.
+        picked, first, distinct = [], 0, 0
+        for part in slices(texts, "text"):
+            words = Words(part["text"], lower=True)
+            if len(words.hash):
+                number, word, letters, counts = _features(words)
+                row, start, length = _windows(words.counts, words.first[:-1])
+                highest = np.maximum.reduceat(np.append(lean[word[number]], -9), np.stack([start, start + length], 1).ravel())[::2]
+                order = np.lexsort((-highest, row))
+                rank = np.arange(len(row)) - np.searchsorted(row[order], row[order])
+                chosen = order[(rank == 0) | ((rank < 3) & (toxic[first + row[order]] == 0))]
+                used, at = np.unique(number[np.minimum(start[chosen, None] + np.arange(WINDOW), len(number) - 1)], return_inverse=True)
+                own = letters[ranges((np.cumsum(counts) - counts)[used], counts[used])]
+                picked.append((at.reshape(-1, WINDOW) + distinct, length[chosen], toxic[first + row[chosen]], word[used], own, counts[used]))
+                distinct += len(used)
+            first += len(part)
+        at, length, target, word, letters, counts = (np.concatenate(column) for column in zip(*picked, strict=True))
+        mask, target = np.arange(WINDOW) < length[:, None], target.astype(np.float32)
         rng, adam = np.random.default_rng(seed), Adam(self.w, 0.015)
-        for _ in range(-(-steps // -(-len(chosen) // 256))):
-            rng.shuffle(chosen)
-            for a in range(0, len(chosen), 256):
-                batch = chosen[a : a + 256]
-                mask = np.arange(WINDOW) < length[batch, None]
-                at = number[np.minimum(start[batch, None] + np.arange(WINDOW), len(number) - 1)]
-                adam.step(self._gradients(at, mask, target[batch], word, letters, counts, common))
-
-        self._calibrate(column, toxic)
-
-    def _calibrate(self, column: pa.Array, toxic: np.ndarray) -> None:
+        for _ in range(-(-steps // -(-len(at) // 256))):
+            order = rng.permutation(len(at))
+            for a in range(0, len(order), 256):
+                batch = order[a : a + 256]
+                adam.step(self._gradients(at[batch], mask[batch], target[batch], word, letters, counts, common))
+        self._calibrate(texts, toxic)
+
+    def _calibrate(self, texts: pa.RecordBatch, toxic: np.ndarray) -> None:
         """Shift the scores so that THRESHOLD parts the documents learned from best (highest F1)."""
-        scores = np.clip(self.score_texts(column), 1e-9, 1 - 1e-9)
+        scores = np.clip(np.concatenate([self.score_texts(part["text"]) for part in slices(texts, "text")]), 1e-9, 1 - 1e-9)
         order = np.argsort(-scores, kind="stable")
         hits = np.cumsum(toxic[order])
         best = int(np.argmax(2 * hits / (np.arange(1, len(order) + 1) + toxic.sum())))
@@ -180,7 +192,9 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MOST_DOCUMENTS) -> Net
     picked = [known.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for value in (0, 1)]
     rows = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(picked[0].union(picked[1])), "doc_id").orderBy("doc_id", "text").toArrow()
     network = Network()
-    network.fit(rows["text"], rows["toxic"].to_numpy())
+    rows = rows.combine_chunks()
+    if len(rows):
+        network.fit(rows.to_batches()[0], rows["toxic"].to_numpy())
     return network
 
 
