@@ -24,13 +24,13 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlife.llm.texts import mix
+from runlife.llm.texts import mix, slices
 from runlife.llm.workers import ship
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 _BARRIER = "\n"  # has no piece of its own
-_REMEMBERED = 600_000
+_REMEMBERED = 300_000
 
 
 def default_model() -> str:
@@ -275,7 +275,10 @@ def _with_column(docs: DataFrame, model_file: str | None, source: str, target: s
     def convert(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         one = codec(model)
         for batch in batches:
-            yield pa.array(method(one, batch.to_pylist()), pa.binary() if kind == "binary" else pa.string())
+            rows = []
+            for part in slices(pa.RecordBatch.from_arrays([batch], ["source"]), "source", 1 << 20):
+                rows += method(one, part["source"].to_pylist())
+            yield pa.array(rows, pa.binary() if kind == "binary" else pa.string())
 
     return docs.withColumn(target, convert(F.col(f"`{source}`")))
 

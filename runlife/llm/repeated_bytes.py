@@ -23,7 +23,7 @@ from runlife.llm.texts import flat, ranges, slices
 from runlife.llm.workers import ship
 
 LENGTH = 100
-GRAM = 20
+GRAM = 12
 FIRST = 8
 
 

@@ -145,8 +145,9 @@ def repeated_spans(docs: DataFrame, words: bool, length: int, gram: int, keep_fi
     firsts = suspects.groupBy("key", "content").agg(F.min(F.struct("doc_id", "place")).alias("first"))
     several = firsts.groupBy("key").agg(F.count("*").alias("variants")).where("variants > 1")
     wanted = firsts.join(several, "key").select("first.doc_id", F.struct("key", "first.place", (F.col("variants") > MOST_VARIANTS).alias("wide")).alias("piece"))
+    # The texts are shuffled by document once, here and for the caller's join with the spans.
     by_document = wanted.groupBy("doc_id").agg(F.collect_list("piece").alias("pieces"))
-    cut = docs.join(by_document, "doc_id").mapInArrow(_texts(words, length), _PIECES + ", piece binary").checkpoint()
+    cut = docs.join(by_document, "doc_id").mapInArrow(_texts(words, length), _PIECES + ", piece binary")
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in groups(batches, ["key"]):
