@@ -17,13 +17,15 @@ from runlife.operators.timeline import with_lifetime
 
 
 def unit_lifetimes(rows: DataFrame) -> DataFrame:
-    """``fleet, unit_id, lifetime``: each engine's largest cycle."""
-    return rows.groupBy(FLEET, UNIT).agg(F.max(CYCLE).cast("bigint").alias("lifetime"))
+    """``fleet, unit_id, lifetime``: each engine's largest cycle, and the fleet it was in then."""
+    last = rows.groupBy(UNIT).agg(F.max_by(FLEET, CYCLE).alias(FLEET), F.max(CYCLE).cast("bigint").alias("lifetime"))
+    return last.select(FLEET, UNIT, "lifetime")
 
 
 def cycle_counts(rows: DataFrame) -> DataFrame:
-    """``fleet, unit_id, n_cycles``: each engine's number of rows (gaps not counted)."""
-    return rows.groupBy(FLEET, UNIT).agg(F.count(F.lit(1)).cast("bigint").alias("n_cycles"))
+    """``fleet, unit_id, n_cycles``: each engine's number of rows (gaps not counted), and its last fleet."""
+    counts = rows.groupBy(UNIT).agg(F.max_by(FLEET, CYCLE).alias(FLEET), F.count(F.lit(1)).cast("bigint").alias("n_cycles"))
+    return counts.select(FLEET, UNIT, "n_cycles")
 
 
 def count_summary(per_unit: DataFrame, value: str, group: str = FLEET) -> DataFrame:

@@ -252,18 +252,20 @@ GROUP BY s.fleet, s.feature, x.feature
 
 UNIT_LIFETIMES_SQL = f"""
 WITH {CURRENT_ROWS_SQL}
-SELECT fleet, unit_id, max(cycle) AS lifetime FROM train_rows GROUP BY fleet, unit_id
+SELECT arg_max(fleet, cycle) AS fleet, unit_id, max(cycle) AS lifetime FROM train_rows GROUP BY unit_id
 """
 
-_LIFETIMES = f"{CURRENT_ROWS_SQL}, lifetimes AS (SELECT fleet, unit_id, max(cycle) AS lifetime FROM train_rows GROUP BY fleet, unit_id)"
+_LIFETIMES = f"{CURRENT_ROWS_SQL}, lifetimes AS (SELECT arg_max(fleet, cycle) AS fleet, unit_id, max(cycle) AS lifetime FROM train_rows GROUP BY unit_id)"
 
 LIFETIME_HISTOGRAM_SQL = f"WITH {_LIFETIMES}, {histogram_sql('lifetimes', 'fleet', 'lifetime', 15)}"
 LIFETIME_DENSITY_SQL = f"WITH {_LIFETIMES}, {kde_sql('lifetimes', 'fleet', 'lifetime', 15)}"
 
 UNIT_SENSOR_MEANS_SQL = f"""
 WITH {CURRENT_ROWS_SQL},
-long AS ({_SENSOR_LONG})
-SELECT fleet, unit_id, feature, avg(value) AS mean FROM long GROUP BY fleet, unit_id, feature
+long AS ({_SENSOR_LONG}),
+engines AS (SELECT unit_id, arg_max(fleet, cycle) AS fleet FROM train_rows GROUP BY unit_id)
+SELECT e.fleet, l.unit_id, feature, avg(value) AS mean FROM long l JOIN engines e ON l.unit_id = e.unit_id
+GROUP BY e.fleet, l.unit_id, feature
 """
 
 TRAIN_RUL_TABLE_SQL = f"""

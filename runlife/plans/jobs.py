@@ -65,8 +65,9 @@ def _fleet_filter(df: DataFrame, fleets: Sequence[str] | None) -> DataFrame:
 
 
 def current_train(spark: SparkSession, tables: str, fleets: Sequence[str] | None) -> DataFrame:
-    raw = _fleet_filter(read_engine_cycles(spark, tables), fleets)
-    return current.current_rows(raw).where(F.col(SPLIT) == TRAIN)
+    # A reading may have been re-sent under another fleet, so the current row is chosen first.
+    rows = current.current_rows(read_engine_cycles(spark, tables))
+    return _fleet_filter(rows, fleets).where(F.col(SPLIT) == TRAIN)
 
 
 def degradation_eda(
@@ -118,8 +119,7 @@ def life_stage_study(
     rows = _saved(spark, current_train(spark, tables, fleets), output, "current_train_rows")
     staged = _saved(spark, lifecycle.with_life_stage(rows), output, "life_stage_rows")
 
-    chosen = traces.longest_engines(rows)
-    _save(traces.multi_unit_traces(rows, chosen, PANEL_FEATURES), output, "unit_sensor_panel")
+    _save(traces.unit_sensor_panel(rows, traces.longest_engines(rows, per=())), output, "unit_sensor_panel")
     diffs = _saved(spark, signals.cycle_diffs(rows), output, "cycle_diffs")
     noise = _saved(spark, signals.sensor_noise(diffs), output, "sensor_noise")
     _save(signals.rolling_mean(rows), output, "rolling_mean")
@@ -156,15 +156,15 @@ def data_quality(
     fleets: Sequence[str] | None = None,
 ) -> DataFrame:
     """Profile of train and test telemetry, duplicates, cycle counts and traces."""
-    raw = _fleet_filter(read_engine_cycles(spark, tables), fleets)
-    rows = current.current_rows(raw)
+    raw = read_engine_cycles(spark, tables)
+    rows = _fleet_filter(current.current_rows(raw), fleets)
     train = rows.where(F.col(SPLIT) == TRAIN)
-    _save(current.duplicate_rows(raw), output, "duplicate_rows")
+    _save(_fleet_filter(current.duplicate_rows(raw), fleets), output, "duplicate_rows")
     counts = _saved(spark, lifecycle.cycle_counts(train), output, "cycle_counts")
     _save(lifecycle.cycle_count_summary(counts), output, "cycle_count_summary")
     chosen = traces.longest_engines(train) if unit_ids is None else list(unit_ids)
     _save(traces.multi_unit_traces(rows, chosen), output, "multi_unit_traces")
-    return _saved(spark, profile.data_quality_profile(raw), output, "profile")
+    return _saved(spark, _fleet_filter(profile.data_quality_profile(raw), fleets), output, "profile")
 
 
 def ingest_files(
@@ -176,7 +176,7 @@ def ingest_files(
     under ``text_files`` (named relative to that folder).
     """
     if text_files:
-        lines = read_landed_text(spark, text_files.rstrip("/") + "/**/*.txt", base=text_files)
+        lines = read_landed_text(spark, text_files, base=text_files)
     else:
         lines = read_landed_lines(spark, tables)
     classified = landed.classify_lines(landed.latest_landing(lines))

@@ -131,6 +131,7 @@ def unit_sensor_panel(
 
 
 _SENSOR_LONG = unpivot_sql("train_rows", "fleet, unit_id, cycle", SENSORS)
+_ENGINES = "engines AS (SELECT unit_id, arg_max(fleet, cycle) AS fleet FROM train_rows GROUP BY unit_id)"
 _STAGES = f"{CURRENT_ROWS_SQL}, {LIFE_STAGES_SQL}"
 _STAGE_LONG = unpivot_sql(
     "(SELECT * FROM stages WHERE life_stage IS NOT NULL)", "fleet, life_stage, stage_order", SENSORS
@@ -252,13 +253,13 @@ SETTING_HISTOGRAMS_SQL = f"WITH {_SETTINGS_LONG}, {histogram_sql('settings_long'
 SETTING_DENSITY_SQL = f"WITH {_SETTINGS_LONG}, {kde_sql('settings_long', 'fleet, feature', 'value', 30)}"
 
 UNIT_SENSOR_STATS_SQL = f"""
-WITH {CURRENT_ROWS_SQL}, long AS ({_SENSOR_LONG})
-SELECT fleet, unit_id, feature, avg(value) AS mean, stddev_samp(value) AS std
-FROM long GROUP BY fleet, unit_id, feature
+WITH {CURRENT_ROWS_SQL}, long AS ({_SENSOR_LONG}), {_ENGINES}
+SELECT e.fleet, l.unit_id, feature, avg(value) AS mean, stddev_samp(value) AS std
+FROM long l JOIN engines e ON l.unit_id = e.unit_id GROUP BY e.fleet, l.unit_id, feature
 """
 
 INITIAL_CONDITION_SQL = f"""
-WITH {CURRENT_ROWS_SQL}, long AS ({_SENSOR_LONG})
-SELECT fleet, unit_id, feature, avg(value) AS mean
-FROM long WHERE cycle <= 10 GROUP BY fleet, unit_id, feature
+WITH {CURRENT_ROWS_SQL}, long AS ({_SENSOR_LONG}), {_ENGINES}
+SELECT e.fleet, l.unit_id, feature, avg(value) AS mean
+FROM long l JOIN engines e ON l.unit_id = e.unit_id WHERE cycle <= 10 GROUP BY e.fleet, l.unit_id, feature
 """

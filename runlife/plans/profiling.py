@@ -129,12 +129,12 @@ FROM numbered WHERE copy_no > 1
 
 CYCLE_COUNTS_SQL = f"""
 WITH {CURRENT_ROWS_SQL}
-SELECT fleet, unit_id, CAST(count(*) AS BIGINT) AS n_cycles FROM train_rows GROUP BY fleet, unit_id
+SELECT arg_max(fleet, cycle) AS fleet, unit_id, CAST(count(*) AS BIGINT) AS n_cycles FROM train_rows GROUP BY unit_id
 """
 
 CYCLE_COUNT_SUMMARY_SQL = f"""
 WITH {CURRENT_ROWS_SQL},
-counts AS (SELECT fleet, unit_id, count(*) AS n_cycles FROM train_rows GROUP BY fleet, unit_id)
+counts AS (SELECT arg_max(fleet, cycle) AS fleet, unit_id, count(*) AS n_cycles FROM train_rows GROUP BY unit_id)
 SELECT fleet, CAST(count(n_cycles) AS BIGINT) AS count, avg(n_cycles) AS mean, stddev_samp(n_cycles) AS std,
        CAST(min(n_cycles) AS BIGINT) AS min, quantile_cont(n_cycles, 0.25) AS q25,
        quantile_cont(n_cycles, 0.5) AS q50, quantile_cont(n_cycles, 0.75) AS q75,
