@@ -6,11 +6,14 @@ samples. Samples taken together in bands give buckets, and documents that share
 bucket are candidates. A second kind of samples, the smallest hash in each of many
 bins, is folded into a bitmap by parity (an odd sketch): the number of bits in which
 two bitmaps differ tells the similarity of two documents precisely where it is high.
-Candidates that pass it are compared on their full sets.
+A second, smaller bitmap takes every shingle as a sample. It never differs in more bits
+than the sets differ in shingles, which makes it the sharper sieve for short texts.
+Candidates that pass both are compared on their full sets.
 
 A bucket may hold a third of all documents, so its pairs are never listed. First
-each member is tried with one leader of its buckets, which joins up groups of
-copies. After that only members that are not yet in the group of their bucket's
+each member is tried with the leaders of its buckets, which joins up groups of
+copies. A bucket is led by its most central member, the one whose buckets hold the most
+documents: where many texts are edits of one, that is the text they stem from. After that only members that are not yet in the group of their bucket's
 leader meet the others: first the most similar one, then all that are still apart.
 """
 
@@ -32,6 +35,7 @@ BANDS = 26
 ROWS = 6
 BINS = 512
 SKETCH_BITS = 1024
+WHOLE_BITS = 512
 # Documents with a similarity of 0.85 share a bucket with probability 1 - 5e-6. The
 # sketch sifts this many standard deviations beyond what is expected at the threshold.
 DEVIATIONS = 5
@@ -75,6 +79,12 @@ def _distinct(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
     return hashes[new], np.bincount(row[new], minlength=len(counts))
 
 
+def _parity(places: np.ndarray, rows: int, width: int) -> np.ndarray:
+    """Bitmaps of ``width`` bits, one per row, with a bit set where an odd number of places fall."""
+    bits = (np.bincount(places, minlength=rows * width) & 1).astype(np.uint8).reshape(rows, width)
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in slices(whole, "text"):
@@ -104,8 +114,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 cell = owner * BINS + (spot >> np.uint64(64 - BINS.bit_length() + 1)).astype(np.int64)
                 least = np.concatenate([[True], cell[1:] != cell[:-1]])
                 place = owner[least] * SKETCH_BITS + (mix(spot[least]) % np.uint64(SKETCH_BITS)).astype(np.int64)
-                bits = (np.bincount(place, minlength=len(rows) * SKETCH_BITS) & 1).astype(np.uint8).reshape(len(rows), -1)
-                sketches = np.packbits(bits, axis=1).view(np.int64)
+                whole_place = owner * WHOLE_BITS + (mix(spot) % np.uint64(WHOLE_BITS)).astype(np.int64)
+                sketches = np.hstack([_parity(place, len(rows), SKETCH_BITS), _parity(whole_place, len(rows), WHOLE_BITS)])
             lists = []
             for values in (bands.view(np.int64), sketches):
                 width = np.zeros(n, dtype=np.int32)
@@ -154,14 +164,22 @@ def _sifted(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) whose sketches allow for the wanted similarity, with the bits in which they differ."""
     for side in "ab":
         pairs = pairs.join(sketches.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"sketch_{side}"), F.col("n_shingles").alias(f"n_{side}")), side)
-    return pairs.withColumn("differ", _difference()).where(F.col("differ") <= _most_bits(percent)).select("a", "b", "differ")
+    return pairs.where(_alike(percent)).select("a", "b", _difference().alias("differ"))
 
 
-def _difference() -> Column:
-    words = range(SKETCH_BITS // 64)
+def _difference(first: int = 0, bits: int = SKETCH_BITS) -> Column:
+    """Bits in which sketch_a and sketch_b differ, of so many from the given one on."""
+    words = range(first // 64, (first + bits) // 64)
     return sum((F.bit_count(F.get("sketch_a", i).bitwiseXOR(F.get("sketch_b", i))) for i in words), start=F.lit(0))
 
 
+def _alike(percent: int) -> Column:
+    """Whether the sketches of two sets allow for a similarity of ``percent``."""
+    # Sets that similar differ in at most this share of their total size.
+    whole = _difference(SKETCH_BITS, WHOLE_BITS) * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+    return whole & (_difference() <= _most_bits(percent))
+
+
 def _most_bits(percent: int) -> Column:
     """Bits in which the sketches of two sets of sizes n_a and n_b may differ at a similarity of ``percent``."""
     share = percent / 100
@@ -190,7 +208,7 @@ def _apart(shared: DataFrame, links: DataFrame, sketches: DataFrame, percent: in
     open_buckets = outside.select("band", "bucket").distinct()
     others = placed.join(open_buckets, ["band", "bucket"], "left_semi").join(sketches, "doc_id")
     others = others.select("band", "bucket", F.col("doc_id").alias("a"), "group", F.col("sketch").alias("sketch_a"), F.col("n_shingles").alias("n_a"))
-    met = others.join(outside, ["band", "bucket"]).where((F.col("group") != F.col("group_b")) & (_difference() <= _most_bits(percent)))
+    met = others.join(outside, ["band", "bucket"]).where((F.col("group") != F.col("group_b")) & _alike(percent))
     return met.select("a", "b", _difference().alias("differ")).distinct()
 
 
@@ -214,9 +232,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     sketches = classes.select("doc_id", "n_shingles", "sketch")
     members = classes.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
     # Buckets with one member only have nothing to compare.
-    leaders = members.groupBy("band", "bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = members.join(leaders, ["band", "bucket"]).checkpoint()
-    led = shared.where("leader < doc_id").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
+    sizes = members.groupBy("band", "bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = members.join(sizes, ["band", "bucket"]).checkpoint()
+    central = shared.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    leaders = shared.join(central, "doc_id").groupBy("band", "bucket").agg(F.min_by("doc_id", F.struct(-F.col("met"), "doc_id")).alias("leader"))
+    shared = shared.drop("n").join(leaders, ["band", "bucket"]).checkpoint()
+    led = shared.where("leader <> doc_id").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = _verified(_nearest(_sifted(led, sketches, percent)), docs, percent).checkpoint()
     links = links.union(_verified(_nearest(_apart(shared, links, sketches, percent)), docs, percent)).checkpoint()
     rest = _apart(shared, links, sketches, percent).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
