@@ -23,7 +23,7 @@ from runlife.llm.texts import flat, ranges, slices
 from runlife.llm.workers import ship
 
 LENGTH = 100
-GRAM = 12
+GRAM = 24  # shorter anchors meet by chance in unlike texts, longer ones make more pieces
 FIRST = 8
 
 
