@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlife.llm.components import components
+from runlife.llm.tables import written
 from runlife.llm.texts import Words, grams, mix, ranges, slices
 from runlife.llm.workers import ship
 
@@ -154,6 +155,9 @@ def _linked(percent: int):
 
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose full sets are similar enough."""
+    pairs = written(pairs)
+    # Only texts that are part of a pair are shuffled.
+    texts = texts.join(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")), "doc_id", "left_semi")
     joined = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
         texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"
     )

@@ -17,7 +17,6 @@ very many documents quote, is cut into single windows instead, which step 2 sett
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,10 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runlife.llm.tables import written
 from runlife.llm.texts import Words, flat, grams, mix, ranges, slices
 from runlife.llm.vectors import groups
 from runlife.llm.workers import ship
-from runlife.session import shared_dir
 
 MOST_VARIANTS = 20_000
 _PLACE = 24  # a piece's place holds its first unit and, in these low bits, its number of windows
@@ -122,13 +121,6 @@ def _texts(words: bool, length: int):
     return texts
 
 
-def _written(rows: DataFrame) -> DataFrame:
-    """The rows as a compressed table in the shared folder; a checkpoint of them takes twice the disk."""
-    path = shared_dir(rows.sparkSession, f"repeats-{uuid.uuid4().hex}")
-    rows.write.option("compression", "zstd").parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
-
 def _copies(pieces: DataFrame, keep_first: bool) -> DataFrame:
     """Pieces that have a copy; with ``keep_first``, without the first one of each content."""
     place = F.struct("doc_id", "place")
@@ -149,13 +141,13 @@ def repeated_spans(docs: DataFrame, words: bool, length: int, gram: int, keep_fi
     docs = docs.select("doc_id", "text")
     pieces = docs.mapInArrow(_cut(words, length, gram), _PIECES)
     repeated = pieces.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    suspects = _written(pieces.join(repeated, "key"))
+    suspects = written(pieces.join(repeated, "key"))
     # One piece of each content; anchors with several contents need a look at the texts.
     firsts = suspects.groupBy("key", "content").agg(F.min(F.struct("doc_id", "place")).alias("first"))
     several = firsts.groupBy("key").agg(F.count("*").alias("variants")).where("variants > 1")
     wanted = firsts.join(several, "key").select("first.doc_id", F.struct("key", "first.place", (F.col("variants") > MOST_VARIANTS).alias("wide")).alias("piece"))
     by_document = wanted.groupBy("doc_id").agg(F.collect_list("piece").alias("pieces"))
-    cut = _written(docs.join(by_document, "doc_id").mapInArrow(_texts(words, length), _PIECES + ", piece binary"))
+    cut = written(docs.join(by_document, "doc_id").mapInArrow(_texts(words, length), _PIECES + ", piece binary"))
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in groups(batches, ["key"]):
