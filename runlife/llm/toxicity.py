@@ -186,18 +186,30 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MOST_DOCUMENTS) -> Net
     """Network learned from labelled documents that are not held out, at most ``most`` of each label.
 
     Null labels and null texts are left out. With more documents than that, those
-    with the smallest hashes of doc_id are taken, the same in every run.
+    with the smallest hashes of doc_id are taken, the same in every run. The network
+    learns in one task, and only its weights come to the driver.
     """
     known = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     picked = [known.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for value in (0, 1)]
-    rows = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(picked[0].union(picked[1])), "doc_id").orderBy("doc_id", "text").toArrow()
+    rows = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
+    ship(docs.sparkSession)
+    learned = rows.select("doc_id", "text", "toxic").repartition(1).sortWithinPartitions("doc_id", "text", "toxic").mapInArrow(_learn, "name string, weights binary")
     network = Network()
-    rows = rows.combine_chunks()
-    if len(rows):
-        network.fit(rows.to_batches()[0], rows["toxic"].to_numpy())
+    for name, weights in learned.collect():
+        network.w[name] = np.frombuffer(weights, np.float32).reshape(network.w[name].shape)
     return network
 
 
+def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Weights of a network trained on all batches."""
+    batches = [batch for batch in batches if len(batch)]
+    if batches:
+        rows = pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
+        network = Network()
+        network.fit(rows, rows["toxic"].to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array(list(network.w)), pa.array([w.astype(np.float32).tobytes() for w in network.w.values()], pa.binary())], ["name", "weights"])
+
+
 def score(docs: DataFrame, network: Network) -> DataFrame:
     """Add ``score`` (0 to 1, higher is more toxic) to the documents; a null or empty text scores 0.
 
