@@ -140,7 +140,8 @@ def repeated_spans(docs: DataFrame, words: bool, length: int, gram: int, keep_fi
     ship(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     pieces = docs.mapInArrow(_cut(words, length, gram), _PIECES)
-    repeated = pieces.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    # As a table of its own, so that the join is free to split the pieces of a very frequent anchor.
+    repeated = written(pieces.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
     suspects = written(pieces.join(repeated, "key"))
     # One piece of each content; anchors with several contents need a look at the texts.
     firsts = suspects.groupBy("key", "content").agg(F.min(F.struct("doc_id", "place")).alias("first"))
