@@ -124,7 +124,8 @@ def _texts(words: bool, length: int):
 def _copies(pieces: DataFrame, keep_first: bool) -> DataFrame:
     """Pieces that have a copy; with ``keep_first``, without the first one of each content."""
     place = F.struct("doc_id", "place")
-    first = pieces.groupBy("key", "content").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # A table again: copies of a very frequent passage are split over tasks.
+    first = written(pieces.groupBy("key", "content").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
     copies = pieces.join(first, ["key", "content"])
     return (copies.where(place != F.col("first")) if keep_first else copies).select("doc_id", "place")
 
