@@ -81,8 +81,12 @@ def assign(points: DataFrame, centres: DataFrame) -> DataFrame:
     return joined.withColumn("seed", F.aggregate("_cs", start, closer)["seed"]).drop("_cs")
 
 
-def kmeans_centres(points: DataFrame, k: DataFrame, max_iter: int = 50) -> DataFrame:
-    """``fleet, seed, setting_1..3``: a fixed point of Lloyd's iterations."""
+def kmeans_centres(points: DataFrame, k: DataFrame, max_iter: int = 200) -> DataFrame:
+    """``fleet, seed, setting_1..3``: a fixed point of Lloyd's iterations.
+
+    They end when no point changes its centre. Means are not compared, since their last
+    digits depend on the order of summing. Raises if ``max_iter`` iterations do not suffice.
+    """
     centres = _seeds(points, k)
     for _ in range(max_iter):
         assigned = assign(points, centres)
@@ -93,17 +97,14 @@ def kmeans_centres(points: DataFrame, k: DataFrame, max_iter: int = 50) -> DataF
         new = centres.alias("o").join(moved.alias("m"), [FLEET, "seed"], "left").select(
             FLEET, "seed", *[F.coalesce(F.col(f"m.{s}"), F.col(f"o.{s}")).alias(s) for s in SETTINGS]
         ).checkpoint()
-        changed = new.alias("a").join(centres.alias("b"), [FLEET, "seed"]).where(
-            " OR ".join(f"a.{s} <> b.{s}" for s in SETTINGS)
-        )
-        done = changed.isEmpty()
+        changed = assign(assigned.withColumnRenamed("seed", "before"), new).where("seed <> before")
         centres = new
-        if done:
-            break
-    return centres
+        if changed.isEmpty():
+            return centres
+    raise RuntimeError(f"operating regimes still change after {max_iter} iterations")
 
 
-def operating_regimes(rows: DataFrame, fleets: DataFrame, max_iter: int = 50) -> tuple[DataFrame, DataFrame]:
+def operating_regimes(rows: DataFrame, fleets: DataFrame, max_iter: int = 200) -> tuple[DataFrame, DataFrame]:
     """(clusters, assignment) for the readings of every fleet.
 
     clusters: ``fleet, cluster, setting_1..3, n_rows``, clusters numbered 1..k
