@@ -93,8 +93,12 @@ class Network:
             np.maximum.at(scores, row[part], sigmoid(self._pool(states, mask)[1] @ self.w["out"] + self.w["bias"]))
         return scores
 
-    def fit(self, texts: pa.RecordBatch, toxic: np.ndarray, steps: int = 240, seed: int = 5) -> None:
-        """Learn from the column ``text`` and labels 0 and 1. Whole texts are read, a slice at a time."""
+    def fit(self, texts: pa.RecordBatch, toxic: np.ndarray, stands_for: np.ndarray, steps: int = 240, seed: int = 5) -> None:
+        """Learn from the column ``text`` and labels 0 and 1. Whole texts are read, a slice at a time.
+
+        ``stands_for`` is the number of labelled documents that each one represents. Only the
+        cut depends on it: words are judged within the documents given, whatever their shares.
+        """
         # How far each word bucket's documents lean to toxic ones, in standard deviations.
         every, bad, first = np.zeros(1 << WORD_BITS), np.zeros(1 << WORD_BITS), 0
         for part in slices(texts, "text"):
@@ -137,14 +141,14 @@ class Network:
             for a in range(0, len(order), 256):
                 batch = order[a : a + 256]
                 adam.step(self._gradients(at[batch], mask[batch], target[batch], word, letters, counts, common))
-        self._calibrate(texts, toxic)
+        self._calibrate(texts, toxic, stands_for)
 
-    def _calibrate(self, texts: pa.RecordBatch, toxic: np.ndarray) -> None:
-        """Shift the scores so that THRESHOLD parts the documents learned from best (highest F1)."""
+    def _calibrate(self, texts: pa.RecordBatch, toxic: np.ndarray, stands_for: np.ndarray) -> None:
+        """Shift the scores so that THRESHOLD parts the documents represented best (highest F1)."""
         scores = np.clip(np.concatenate([self.score_texts(part["text"]) for part in slices(texts, "text")]), 1e-9, 1 - 1e-9)
         order = np.argsort(-scores, kind="stable")
-        hits = np.cumsum(toxic[order])
-        best = int(np.argmax(2 * hits / (np.arange(1, len(order) + 1) + toxic.sum())))
+        hits = np.cumsum((toxic * stands_for)[order])
+        best = int(np.argmax(2 * hits / (np.cumsum(stands_for[order]) + hits[-1])))
         odds = np.log(scores[order] / (1 - scores[order]))
         cut = (odds[best] + odds[min(best + 1, len(odds) - 1)]) / 2
         self.w["bias"] += np.float32(np.log(THRESHOLD / (1 - THRESHOLD)) - cut)
@@ -186,14 +190,20 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MOST_DOCUMENTS) -> Net
     """Network learned from labelled documents that are not held out, at most ``most`` of each label.
 
     Null labels and null texts are left out. With more documents than that, those
-    with the smallest hashes of doc_id are taken, the same in every run. The network
-    learns in one task, and only its weights come to the driver.
+    with the smallest hashes of doc_id are taken, the same in every run, and each
+    stands for its part of all documents with its label, so that the cut between the
+    labels follows their real shares. The network learns in one task, and only its
+    weights come to the driver.
     """
     known = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
-    picked = [known.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for value in (0, 1)]
+    totals = {row.toxic: row["count"] for row in known.groupBy("toxic").count().collect()}
+    picked = [
+        known.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).withColumn("stands_for", F.lit(max(1.0, totals.get(value, 0) / most)))
+        for value in (0, 1)
+    ]
     rows = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
     ship(docs.sparkSession)
-    learned = rows.select("doc_id", "text", "toxic").repartition(1).sortWithinPartitions("doc_id", "text", "toxic").mapInArrow(_learn, "name string, weights binary")
+    learned = rows.select("doc_id", "text", "toxic", "stands_for").repartition(1).sortWithinPartitions("doc_id", "text", "toxic").mapInArrow(_learn, "name string, weights binary")
     network = Network()
     for name, weights in learned.collect():
         network.w[name] = np.frombuffer(weights, np.float32).reshape(network.w[name].shape)
@@ -206,7 +216,7 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if batches:
         rows = pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
         network = Network()
-        network.fit(rows, rows["toxic"].to_numpy())
+        network.fit(rows, rows["toxic"].to_numpy(), rows["stands_for"].to_numpy())
         yield pa.RecordBatch.from_arrays([pa.array(list(network.w)), pa.array([w.astype(np.float32).tobytes() for w in network.w.values()], pa.binary())], ["name", "weights"])
 
 

@@ -155,6 +155,17 @@ def test_toxic_documents_are_found_beyond_those_learned_from(spark):
     assert ((scored.score >= toxicity.THRESHOLD) == (scored.toxic == 1)).mean() > 0.95
 
 
+def test_toxicity_cut_follows_the_real_shares_of_the_labels(spark):
+    rng = random.Random(6)
+    # Made up for the test: "blork" stands in for an insult, "meh" for a word that many more clean documents have.
+    text = lambda word: "sun " * rng.randint(3, 12) + word
+    rows = [(i, text(("blork", "meh")[i // 20 % 2] if i % 20 == 0 else "meh" if i % 5 == 1 else "sky"), int(i % 20 == 0)) for i in range(8000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = toxicity.score(table, toxicity.train(table, table, most=200)).where(toxicity.held_out(F.col("doc_id"))).toPandas()
+    flagged = scored.score >= toxicity.THRESHOLD
+    assert flagged[scored.toxic == 0].mean() < 0.05 and flagged[scored.text.str.contains("blork")].mean() > 0.95
+
+
 def test_main_text_leaves_the_furniture_out():
     page = (
         '<html><body><nav><ul><li><a href="/">Home</a></li><li><a href="/x">News</a></li></ul></nav><article><h1>A &amp; B</h1>'
