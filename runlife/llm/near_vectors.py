@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from runlife.llm.components import components
 from runlife.llm.texts import mix
-from runlife.llm.vectors import common_width, groups, matrix, usable
+from runlife.llm.vectors import by_length, matrix, usable, vector_groups
 from runlife.llm.workers import ship
 
 # Vectors with a cosine of 0.93 share a bucket with probability 1 - 1e-5.
@@ -75,7 +75,7 @@ def buckets(x: np.ndarray, tables: int = TABLES, probes: int = PROBES) -> np.nda
 
 
 def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (part for whole in batches for part in by_length(whole)):
         for start in range(0, len(batch), 2048):
             part = batch.slice(start, 2048)
             found = buckets(matrix(part["vector"]))
@@ -106,7 +106,7 @@ def _joined(i: np.ndarray, j: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray,
 
 def _compare(least: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in groups(batches, ["label", "bucket", "tile_a", "tile_b"]):
+        for table, bounds in vector_groups(batches, ["label", "bucket", "tile_a", "tile_b"]):
             ids, copies, tile = (table[name].to_numpy() for name in ("id", "copies", "tile"))
             bucket, tile_a, tile_b = (table[name].to_numpy() for name in ("bucket", "tile_a", "tile_b"))
             x = matrix(table["vector"])
@@ -148,23 +148,20 @@ def _compare(least: float):
 
 
 def near_duplicate_vectors(rows: DataFrame, least: float = 0.93) -> DataFrame:
-    """Links and groups of vectors with equal labels and a cosine of at least ``least``.
+    """Links and groups of vectors with equal labels and lengths and a cosine of at least ``least``.
 
     ``rows`` needs vec_id, embedding and label. Returns for each row vec_id, n_links
     (other vectors linked directly), component_id (smallest vec_id reachable over
     links) and kept (whether that is the vector itself). Vectors that are null, zero
-    or hold null or non-finite components, and those without a label, have no links;
-    neither have vectors whose length differs from the most frequent one.
+    or hold null or non-finite components, and those without a label, have no links.
     """
     ship(rows.sparkSession)
     rows = rows.select("vec_id", F.col("embedding").alias("vector"), "label")
     rows = rows.withColumn("ok", usable(F.col("vector")) & F.col("label").isNotNull())
-    width = common_width(rows.where("ok"), "vector")
-    rows = rows.withColumn("ok", F.col("ok") & (F.size("vector") == width))
     # Adding zero gives 0.0 and -0.0, which are equal numbers, the same bits.
     compared = rows.where("ok").withColumn("vector", F.transform("vector", lambda x: x + F.lit(0).cast("float")))
     classes = compared.groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    placed = classes.select("id", "copies", "label", "vector").withColumn("label", F.xxhash64("label")).mapInArrow(
+    placed = classes.select("id", "copies", "label", "vector").withColumn("label", F.xxhash64("label", F.size("vector"))).mapInArrow(
         _place, "id long, copies long, label long, vector array<float>, buckets array<long>"
     )
     spread = placed.withColumn("bucket", F.explode("buckets")).where("bucket >= 0").drop("buckets").checkpoint()

@@ -5,7 +5,8 @@ these again, down to small leaves. Every vector of the table is then stored unde
 leaf. A search walks the tree best bin first: a priority queue holds the branches
 not taken with their distances from the query, and the nearest one is opened next.
 How many leaves a search visits is calibrated: visits are widened until queries from
-the sample find the wanted share of their true neighbours.
+the sample find the wanted share of their true neighbours. Vectors of different lengths
+cannot be compared, so each length has a tree of its own.
 
 Queries meet stored vectors leaf by leaf in Spark tasks. Large leaves are cut into
 blocks, each searched on its own, and only a block's nearest rows are passed on.
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlife.llm.vectors import common_width, groups, matrix, usable
+from runlife.llm.vectors import by_length, lengths, matrix, usable, vector_groups
 from runlife.llm.workers import ship
 
 SAMPLE = 8192  # vectors that the tree is fitted on, at most
@@ -100,28 +101,31 @@ def calibrate(tree: Tree, sample: np.ndarray, k: int, recall: float, queries: in
     return int(np.quantile(needed, recall, method="higher"))
 
 
-def _store(tree: Tree):
+def _store(trees: dict[int, tuple[Tree, int, int]]):
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("leaf", pa.array(tree.leaf_of(matrix(batch["vector"])).astype(np.int32)))
+        for batch in (part for whole in batches for part in by_length(whole)):
+            x = matrix(batch["vector"])
+            tree, first, _ = trees[x.shape[1]]
+            yield batch.append_column("leaf", pa.array((first + tree.leaf_of(x)).astype(np.int32)))
 
     return store
 
 
-def _search(tree: Tree, visits: int, held: np.ndarray, k: int):
+def _search(trees: dict[int, tuple[Tree, int, int]], held: np.ndarray, k: int):
     """Leaves of each query: so many as calibrated, and more until they hold k + 1 vectors."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, leaf = [], []
-            for i, query in enumerate(matrix(batch["vector"])):
+        for batch in (part for whole in batches for part in by_length(whole)):
+            row, leaf, x = [], [], matrix(batch["vector"])
+            tree, first, visits = trees[x.shape[1]]
+            for i, query in enumerate(x):
                 seen = 0
                 for turn, found in enumerate(tree.visit(query)):
                     if turn >= visits and seen > k:
                         break
                     row.append(i)
-                    leaf.append(found)
-                    seen += held[found]
+                    leaf.append(first + found)
+                    seen += held[first + found]
             taken = batch.take(pa.array(row, pa.int64()))
             yield taken.append_column("leaf", pa.array(leaf, pa.int32()))
 
@@ -130,7 +134,7 @@ def _search(tree: Tree, visits: int, held: np.ndarray, k: int):
 
 def _nearest_in_block(k: int):
     def nearest_in_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in groups(batches, ["leaf", "block"]):
+        for table, bounds in vector_groups(batches, ["leaf", "block"]):
             ids, asks, x = table["id"].to_numpy(), table["query"].to_numpy(zero_copy_only=False), matrix(table["vector"])
             found = []
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
@@ -151,30 +155,31 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int, recall: float = RECALL,
 
     Both tables need vec_id and embedding; a query never finds its own vec_id. The
     score is the Euclidean distance in double precision; ties go to the smaller vec_id.
-    With no more than k other vectors all of them are returned. Vectors that are
-    null, zero, or hold null or non-finite components take no part, nor do those
-    whose length differs from the most frequent one. ``sample`` bounds the vectors
-    that the tree is fitted on; all are stored and searched.
+    A query is compared with the vectors of its own length; with no more than k others
+    all of them are returned. Vectors that are null, zero, or hold null or non-finite
+    components take no part. ``sample`` bounds the vectors that the tree of each length
+    is fitted on; all are stored and searched.
     """
     spark = rows.sparkSession
     ship(spark)
     rows, queries = (table.select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector")) for table in (rows, queries))
     rows = rows.where(usable(F.col("vector")))
-    width = common_width(rows, "vector")
-    rows, queries = rows.where(F.size("vector") == width), queries.where(usable(F.col("vector")) & (F.size("vector") == width))
-    fitted = rows.orderBy(F.xxhash64("id"), "id").limit(sample).toArrow()
-    fitted = matrix(fitted["vector"])
-    tree = Tree(fitted)
-    visits = calibrate(tree, fitted, k, recall)
+    trees, leaves = {}, 0  # by length: tree, number of its first leaf, leaves to visit
+    for length in lengths(rows, "vector") or [0]:
+        fitted = matrix(rows.where(F.size("vector") == length).orderBy(F.xxhash64("id"), "id").limit(sample).toArrow()["vector"])
+        tree = Tree(fitted)
+        trees[length] = tree, leaves, calibrate(tree, fitted, k, recall)
+        leaves += tree.leaves
+    queries = queries.where(usable(F.col("vector")) & F.size("vector").isin(list(trees)))
     schema = "id long, vector array<float>, leaf int"
-    stored = rows.mapInArrow(_store(tree), schema).checkpoint()
-    held = np.zeros(tree.leaves, dtype=np.int64)
-    sizes = stored.groupBy("leaf").count()  # one row per leaf, bounded by the tree
+    stored = rows.mapInArrow(_store(trees), schema).checkpoint()
+    held = np.zeros(leaves, dtype=np.int64)
+    sizes = stored.groupBy("leaf").count()  # one row per leaf, bounded by the trees
     for leaf, count in sizes.collect():
         held[leaf] = count
     blocks = F.element_at(F.lit(np.maximum(1, -(-held // BLOCK)).astype(int).tolist()), F.col("leaf") + 1)
     stored = stored.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn("query", F.lit(False))
-    asked = queries.mapInArrow(_search(tree, visits, held, k), schema)
+    asked = queries.mapInArrow(_search(trees, held, k), schema)
     asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), (blocks - 1).cast("int")))).withColumn("query", F.lit(True))
     found = stored.unionByName(asked).repartition("leaf", "block").sortWithinPartitions("leaf", "block")
     found = found.mapInArrow(_nearest_in_block(k), "query_id long, vec_id long, score double")

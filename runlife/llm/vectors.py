@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +25,16 @@ def matrix(column: pa.Array) -> np.ndarray:
     return values.reshape(len(column), -1) if len(column) else np.zeros((0, 0))
 
 
-def common_width(rows: DataFrame, vector: str) -> int:
-    """The most frequent length of a column's vectors; vectors of other lengths cannot be compared."""
-    widths = rows.groupBy(F.size(vector).alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
-    return widths[0].n if widths else 0
+def lengths(rows: DataFrame, vector: str) -> list[int]:
+    """The lengths of a column's vectors, in order; only vectors of equal length can be compared."""
+    return sorted(row.n for row in rows.select(F.size(vector).alias("n")).distinct().collect())
+
+
+def by_length(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, those with equal lengths of the column ``vector`` together."""
+    length = pc.list_value_length(batch["vector"])
+    for own in length.unique():
+        yield batch.filter(pc.equal(length, own))
 
 
 def groups(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -51,6 +58,15 @@ def groups(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[tuple[
         yield table, np.append(_starts(table, key), len(table))
 
 
+def vector_groups(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Groups as from ``groups``, where all that come together have one length of the column ``vector``, as each group must."""
+    for table, bounds in groups(batches, key):
+        length = pc.list_value_length(table["vector"]).to_numpy()[bounds[:-1]]
+        cuts = np.flatnonzero(np.diff(length, prepend=-1, append=-1))
+        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+            yield table.slice(bounds[a], bounds[b] - bounds[a]), bounds[a : b + 1] - bounds[a]
+
+
 def _starts(table: pa.Table, key: list[str]) -> np.ndarray:
     new = np.zeros(len(table), dtype=bool)
     new[0] = True

@@ -175,6 +175,18 @@ def test_main_text_leaves_the_furniture_out():
     assert page_text.trained().main_text([page, None, ""]) == ["A & B First bold words. Second one, somewhat longer than the first.", "", ""]
 
 
+def test_vectors_of_every_length_are_compared_with_their_like(spark):
+    rng = np.random.default_rng(8)
+    wide, narrow = rng.normal(size=(40, 16)), rng.normal(size=(12, 6))
+    rows = [(i, v.tolist(), 0) for i, v in enumerate([*wide, *narrow, *(2 * narrow)])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").repartition(3)
+    found = near_vectors.near_duplicate_vectors(table).where("vec_id >= 52").collect()
+    assert len(found) == 12 and all(r.n_links >= 1 and r.component_id <= r.vec_id - 12 for r in found)
+    near = {r.query_id: r.vec_id for r in neighbours.nearest(table, table.where("vec_id IN (0, 40, 41)"), 30).where("rank = 1").collect()}
+    far = lambda own, i: min((float(((np.array(rows[i][1]) - np.array(v)) ** 2).sum()), j) for j, v, _ in rows if j != i and len(v) == own)[1]
+    assert near == {0: far(16, 0), 40: far(6, 40), 41: far(6, 41)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     for result in (pieces.encode_texts(none), near_text.near_duplicates(none), repeated_bytes.without_repeated_bytes(none), repeated_words.without_repeated_words(none), licenses.scan_licenses(none), mixing.mix_sources(none)):
