@@ -187,6 +187,11 @@ def test_vectors_of_every_length_are_compared_with_their_like(spark):
     assert near == {0: far(16, 0), 40: far(6, 40), 41: far(6, 41)}
 
 
+def test_main_text_goes_on_after_a_self_closing_icon():
+    page = '<body><svg class="icon" viewBox="0 0 8 8"/><article><p>First words.</p><svg><path d="M0"/>drawn</svg><p>Last words.</p></article></body>'
+    assert [text for _, text in page_text.blocks(page)] == ["First words.", "Last words."]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     for result in (pieces.encode_texts(none), near_text.near_duplicates(none), repeated_bytes.without_repeated_bytes(none), repeated_words.without_repeated_words(none), licenses.scan_licenses(none), mixing.mix_sources(none)):
