@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlife.llm import mixing, near_text, pieces, repeated_bytes, toxicity
+from runlife.llm.tables import written
 from runlife.session import shared_dir
 
 
@@ -22,8 +23,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return scored.where(F.col("score") < toxicity.THRESHOLD).select("doc.*")
 
 
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """One row for each doc_id: of several, the first one by text, then by the other columns."""
+    repeated = written(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return docs
+    order = F.struct("text", *(name for name in docs.columns if name != "text"))
+    first = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(order).alias("first")).select("first.*")
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(first)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
+    """The document with the smallest id of each group of near-duplicates, once."""
+    docs = one_row_each(docs)
     kept = near_text.near_duplicates(docs).where("kept").select("doc_id")
     return docs.join(kept.distinct(), "doc_id", "left_semi")
 

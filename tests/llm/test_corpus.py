@@ -13,6 +13,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from runlife.llm import licenses, mixing, near_text, near_vectors, neighbours, page_text, pieces, repeated_bytes, repeated_words, toxicity
 
 WORD = rb"[^\x20\x09-\x0D]+"
@@ -192,6 +193,13 @@ def test_main_text_goes_on_after_a_self_closing_icon():
     assert [text for _, text in page_text.blocks(page)] == ["First words.", "Last words."]
 
 
+def test_one_row_of_a_repeated_document_stays(spark):
+    text = lambda i: " ".join(f"word{i}x{j}" for j in range(20))
+    rows = [(1, text(1), "a"), (1, text(1), "a"), (2, text(3), "a"), (2, text(2), "b"), (3, text(3), "a"), (4, text(2), "a")]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "")
+    assert sorted(map(tuple, left.collect())) == [(1, text(1), "a"), (2, text(2), "b"), (3, text(3), "a")]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     for result in (pieces.encode_texts(none), near_text.near_duplicates(none), repeated_bytes.without_repeated_bytes(none), repeated_words.without_repeated_words(none), licenses.scan_licenses(none), mixing.mix_sources(none)):
