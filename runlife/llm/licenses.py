@@ -5,7 +5,7 @@ words stand in the license texts. A copy of a license keeps the distance between
 its place in the document and its place in the license (the diagonal), so matches
 are counted by diagonal; neighbouring diagonals, which arise where a copy has words
 added or left out, are merged into one span, and a span counts when it holds enough
-of the license. Short phrases are licenses of their own that must match whole.
+different places of the license. Short phrases are licenses of their own that must match whole.
 """
 
 from __future__ import annotations
@@ -75,10 +75,11 @@ def _spans(worded: DataFrame) -> DataFrame:
     pairs = F.transform(F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))), lambda word, i: F.xxhash64(F.get("words", i), word))
     rolling = worded.select("doc_id", F.posexplode(pairs).alias("place", "pair"))
     places = F.broadcast(_license_places(worded.sparkSession))  # fixed size: the licenses above
+    # Offsets are kept as bits of a long; every license above has fewer than 64 words.
     votes = (
         rolling.join(places, "pair")
         .groupBy("doc_id", "license", "label", "phrase", "pairs", (F.col("place") - F.col("offset")).alias("diagonal"))
-        .agg(F.count("*").alias("votes"), F.min("place").alias("start"), (F.max("place") + 2).alias("end"))
+        .agg(F.count("*").alias("votes"), F.bit_or(F.expr("shiftleft(1L, offset)")).alias("offsets"), F.min("place").alias("start"), (F.max("place") + 2).alias("end"))
     )
     # A phrase has one diagonal. In a notice, diagonals close to each other are one copy.
     phrases = votes.where("phrase AND votes = pairs")
@@ -89,10 +90,10 @@ def _spans(worded: DataFrame) -> DataFrame:
     merged = (
         runs.withColumn("run", F.sum("begins").over(near))
         .groupBy("doc_id", "license", "label", "phrase", "pairs", "run")
-        .agg(F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("end").alias("end"))
+        .agg(F.bit_count(F.bit_or("offsets")).alias("votes"), F.min("start").alias("start"), F.max("end").alias("end"))
         .where(F.col("votes") >= F.col("pairs") * ENOUGH)
     )
-    columns = ["doc_id", "label", "phrase", "start", "end", F.least(F.lit(1.0), F.col("votes") / F.col("pairs")).alias("share")]
+    columns = ["doc_id", "label", "phrase", "start", "end", (F.col("votes") / F.col("pairs")).alias("share")]
     return phrases.select(*columns).unionByName(merged.select(*columns))
 
 

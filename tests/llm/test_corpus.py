@@ -200,6 +200,11 @@ def test_one_row_of_a_repeated_document_stays(spark):
     assert sorted(map(tuple, left.collect())) == [(1, text(1), "a"), (2, text(2), "b"), (3, text(3), "a")]
 
 
+def test_a_repeated_phrase_of_a_notice_is_no_license(spark):
+    rows = licenses.scan_licenses(spark.createDataFrame([(0, "use this file " * 7)], "doc_id long, text string")).collect()
+    assert [(r.labels, r.score) for r in rows] == [("", 0.0)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     for result in (pieces.encode_texts(none), near_text.near_duplicates(none), repeated_bytes.without_repeated_bytes(none), repeated_words.without_repeated_words(none), licenses.scan_licenses(none), mixing.mix_sources(none)):
