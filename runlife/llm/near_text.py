@@ -19,6 +19,7 @@ leader meet the others: first the most similar one, then all that are still apar
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,21 +33,36 @@ from runlife.llm.texts import Words, grams, mix, ranges, slices
 from runlife.llm.workers import ship
 
 SHINGLE = 5
-BANDS = 26
-ROWS = 6
+SAMPLES = 156
+MISSED = 5e-6
 BINS = 512
 SKETCH_BITS = 1024
 WHOLE_BITS = 512
-# Documents with a similarity of 0.85 share a bucket with probability 1 - 5e-6. The
-# sketch sifts this many standard deviations beyond what is expected at the threshold.
+# The sketch sifts this many standard deviations beyond what is expected at the threshold.
 DEVIATIONS = 5
 
 _SIGNED = "doc_id long, n_shingles long, text_high long, text_low long, bands array<long>, sketch array<long>"
 
 
-def _samples(shingles: np.ndarray, first: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """MinHash samples, one row per document with shingles, one column per hash function."""
-    seeds = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))
+def _bands(percent: int) -> tuple[int, int]:
+    """Number of bands, and of samples in each, so that documents with a similarity of ``percent`` share no bucket with probability MISSED.
+
+    Bands are as long as SAMPLES allows, since longer ones propose fewer pairs in vain.
+    """
+    if not 0 < percent <= 100:
+        raise ValueError(f"percent must be above 0 and at most 100, not {percent}")
+    if percent == 100:
+        return 1, SAMPLES
+    needed = lambda length: math.ceil(math.log(MISSED) / math.log1p(-((percent / 100) ** length)))
+    length = 1
+    while needed(length + 1) * (length + 1) <= SAMPLES:
+        length += 1
+    return needed(length), length
+
+
+def _samples(shingles: np.ndarray, first: np.ndarray, rows: np.ndarray, number: int) -> np.ndarray:
+    """MinHash samples, one row per document with shingles, one column for each of ``number`` hash functions."""
+    seeds = mix(np.arange(1, number + 1, dtype=np.uint64))
     low, high = shingles.astype(np.uint32), (shingles >> np.uint64(32)).astype(np.uint32)
     out = np.empty((len(rows), len(seeds)), dtype=np.uint32)
     for i, seed in enumerate(seeds.tolist()):
@@ -86,7 +102,7 @@ def _parity(places: np.ndarray, rows: int, width: int) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.int64)
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], n_bands: int, length: int) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in slices(whole, "text"):
             words = Words(batch["text"], lower=True)
@@ -103,11 +119,11 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = np.flatnonzero(sizes)
             bands, sketches = np.zeros((len(rows), 0), np.int64), np.zeros((len(rows), 0), np.int64)
             if len(rows):
-                samples = _samples(distinct, np.cumsum(sizes) - sizes, rows).astype(np.uint64)
+                samples = _samples(distinct, np.cumsum(sizes) - sizes, rows, n_bands * length).astype(np.uint64)
                 numbered = mix(samples + (np.arange(samples.shape[1], dtype=np.uint64) << np.uint64(32)))
-                bands = np.zeros((len(rows), BANDS), dtype=np.uint64)
-                for i in range(ROWS):
-                    bands = mix(bands ^ numbered[:, i * BANDS : (i + 1) * BANDS])
+                bands = np.zeros((len(rows), n_bands), dtype=np.uint64)
+                for i in range(length):
+                    bands = mix(bands ^ numbered[:, i * n_bands : (i + 1) * n_bands])
                 owner = np.repeat(np.arange(len(rows)), sizes[rows])
                 spot = mix(distinct)
                 order = np.lexsort((spot, owner))  # the bin is the value's top bits
@@ -229,7 +245,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     ship(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    signed = docs.mapInArrow(_sign, _SIGNED).checkpoint()
+    n_bands, length = _bands(percent)
+    signed = docs.mapInArrow(lambda batches: _sign(batches, n_bands, length), _SIGNED).checkpoint()
     alike = ["text_high", "text_low", "n_shingles"]
     classes = signed.where("n_shingles > 0").groupBy(*alike).agg(F.min_by(F.struct("bands", "sketch"), "doc_id").alias("of"), F.min("doc_id").alias("doc_id"))
     classes = classes.select("doc_id", *alike, "of.bands", "of.sketch").checkpoint()

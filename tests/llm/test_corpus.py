@@ -205,6 +205,15 @@ def test_a_repeated_phrase_of_a_notice_is_no_license(spark):
     assert [(r.labels, r.score) for r in rows] == [("", 0.0)]
 
 
+def test_near_duplicates_are_found_at_lower_similarities(spark):
+    words = lambda i: [f"w{i}x{j}" for j in range(44)]
+    # 30 of the 50 different runs of five words are in both texts.
+    edited = lambda i: [f"new{i}x{j}" if j in (12, 30) else word for j, word in enumerate(words(i))]
+    rows = [(i, " ".join(words(i))) for i in range(60)] + [(60 + i, " ".join(edited(i))) for i in range(60)]
+    found = near_text.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 60).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 60 for i in range(120)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     for result in (pieces.encode_texts(none), near_text.near_duplicates(none), repeated_bytes.without_repeated_bytes(none), repeated_words.without_repeated_words(none), licenses.scan_licenses(none), mixing.mix_sources(none)):
