@@ -135,7 +135,7 @@ def life_stage_study(
     _save(stages.stage_histograms(staged), output, "stage_histograms")
     early_late = _saved(spark, stages.early_late_means(staged), output, "early_late_means")
     change = _saved(spark, stages.relative_change(early_late), output, "relative_change")
-    _save(traces.rul_aligned_traces(rows, chosen), output, "rul_aligned_traces")
+    _save(traces.rul_aligned_traces(rows, traces.longest_engines(rows)), output, "rul_aligned_traces")
     _save(units.unit_sensor_stats(rows), output, "unit_sensor_stats")
     _save(units.initial_condition(rows), output, "initial_condition")
 

@@ -54,6 +54,14 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def stream_path(root: str, name: str) -> str:
+    """Path of a table for a stream, which then takes a single file as well as a folder of files.
+
+    A stream refuses the plain path of a file; it lists whatever a pattern matches.
+    """
+    return f"{table_path(root, name)[:-1]}[t]"
+
+
 def read_table(
     spark: SparkSession, root: str, name: str, columns: Sequence[str] | None = None
 ) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from runlife.operators.lifecycle import cycle_counts, unit_lifetimes
 from runlife.operators.units import initial_condition, unit_sensor_means
-from runlife.plans import degradation, streams
+from runlife.plans import degradation, landing, life_study, readings, streams
 from runlife.sources.text_files import read_landed_text
 from runlife.streaming.telemetry import alerts
 
@@ -40,6 +41,42 @@ def test_stream_reads_a_table_of_several_files(spark, data_dir, scratch_dir):
     assert progress.count() >= degradation.unit_lifetimes(spark, scratch_dir).count() > 0
 
 
+@pytest.fixture(scope="module", params=["one file", "folder"])
+def stored(request, spark, data_dir, tmp_path_factory):
+    """The small tables, with the two that streams read as one file each or as folders of files."""
+    if request.param == "one file":
+        return f"{data_dir}/sf0.001"
+    root = str(tmp_path_factory.mktemp("tables"))
+    for name in ("engine_cycles", "landed_lines"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+@pytest.mark.parametrize(
+    "stream, batch",
+    [
+        (streams.stream_current_cycles, readings.current_engine_cycles),
+        (streams.stream_rolling_mean, life_study.rolling_mean),
+        (streams.stream_telemetry_files, landing.ingest_telemetry_files),
+    ],
+    ids=lambda f: f.__name__,
+)
+def test_stream_equals_its_batch_report(spark, stored, stream, batch):
+    got, want = stream(spark, stored), batch(spark, stored)
+    places = [F.round(name, 6).alias(name) if kind == "double" else name for name, kind in want.dtypes]
+    got, want = got.select(places), want.select(places)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).isEmpty()
+
+
+def test_progress_and_alerts_of_either_layout(spark, stored):
+    raw = spark.read.parquet(f"{stored}/engine_cycles.parquet")
+    got = streams.stream_unit_progress(spark, stored)
+    assert got.agg(F.count("*"), F.sum("n_cycles")).first() == raw.agg(F.countDistinct("unit_id"), F.countDistinct("unit_id", "cycle")).first()
+    found = streams.stream_outlier_alerts(spark, stored)
+    assert found.count() == alerts(raw, streams.stored_fences(spark, stored)).count() > 0
+
+
 def test_text_files_are_found_at_any_depth(spark, scratch_dir):
     os.makedirs(f"{scratch_dir}/incoming/F01")
     with open(f"{scratch_dir}/incoming/F01/rul_F01_b1.txt", "w") as file:

@@ -122,3 +122,13 @@ def test_rul_model_beats_the_fleet_mean_on_held_out_engines(spark, data_dir):
         F.sqrt(F.avg((F.col("m") - F.col("true_rul")) ** 2)).alias("naive"),
     ).collect()[0]
     assert r["model"] < r["naive"]
+
+
+def test_life_stage_job_writes_every_table(spark, tables, scratch_dir):
+    summary = jobs.life_stage_study(spark, tables, scratch_dir, fleets=["F01", "F02"])
+    assert {r["fleet"] for r in summary.select("fleet").distinct().collect()} == {"F01", "F02"}
+    traces = spark.read.parquet(os.path.join(scratch_dir, "rul_aligned_traces"))
+    assert traces.select("unit_id").distinct().count() == 2
+    assert traces.groupBy("unit_id").agg(F.min("rul").alias("rul")).where("rul <> 0").isEmpty()
+    for name in ("cycle_diffs", "rolling_mean", "setting_density", "stage_means_scaled", "unit_sensor_panel"):
+        assert not spark.read.parquet(os.path.join(scratch_dir, name)).isEmpty()
