@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlife.llm import licenses, mixing, near_text, near_vectors, neighbours, page_text, pieces, repeated_bytes, repeated_words, toxicity
+from runlife.llm import exact_copies, licenses, mixing, near_text, near_vectors, neighbours, page_text, pieces, repeated_bytes, repeated_words, token_alignment, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,13 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of each web page."""
     pages = page_text.extract_main_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    return token_alignment.align_tokens(_table(spark, tables_dir, "documents"))
+
+
+def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The copy that stays of each document that is equal to others but for white space."""
+    return exact_copies.exact_duplicates(_table(spark, tables_dir, "documents"))
