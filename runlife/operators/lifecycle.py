@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlife.functions.columns import safe_ratio
-from runlife.layout import CYCLE, FEATURES, FLEET, STAGES, UNIT
+from runlife.layout import CYCLE, FEATURES, FLEET, SPLIT, STAGES, TRAIN, UNIT
 from runlife.operators.timeline import with_lifetime
 
 
@@ -141,3 +141,17 @@ def test_rul_truth(test_rows: DataFrame, labels: DataFrame) -> DataFrame:
         CYCLE,
         (F.col("label") + F.col("lifetime") - F.col(CYCLE)).cast("bigint").alias("rul"),
     )
+
+
+def file_rul(telemetry: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``rul`` to the typed rows of text files, where an engine is a number within a file.
+
+    In train files an engine's last cycle is its failure; in test files its label counts the
+    cycles left after its last one, and ``rul`` is null for an engine without a label.
+    """
+    engine = F.struct("file_name", "unit_no")
+    # A label line gives one label, but a file may have landed under two addresses.
+    label = labels.groupBy(F.struct(F.col("test_file").alias("file_name"), "unit_no").alias("_engine")).agg(F.max("rul").alias("_label"))
+    out = with_lifetime(telemetry.withColumn("_engine", engine), "_engine", name="_last", unit_extra=label, extra_how="left")
+    left = F.when(F.col(SPLIT) == TRAIN, F.lit(0)).otherwise(F.col("_label"))
+    return out.select(*telemetry.columns, (F.col("_last") - F.col(CYCLE) + left).cast("bigint").alias("rul"))

@@ -18,10 +18,13 @@ when that is smaller.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlife.layout import FLEET, SETTINGS
+from runlife.functions.columns import safe_ratio
+from runlife.layout import CYCLE, FLEET, SENSORS, SETTINGS, SPLIT, TRAIN, UNIT
 
 S1, S2, S3 = SETTINGS
 
@@ -63,15 +66,17 @@ def _seeds(points: DataFrame, k: DataFrame) -> DataFrame:
     return seeds
 
 
-def assign(points: DataFrame, centres: DataFrame) -> DataFrame:
+def assign(points: DataFrame, centres: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``seed``, the nearest centre (ties: lowest seed), to each point or row.
 
+    With ``how="left"`` rows of a fleet without centres stay, with a null ``seed``.
+
     Each fleet's centres travel as one small array (broadcast), and the nearest
     is found by folding over it inside the row's own task: no shuffle.
     """
     centre = F.struct("seed", *[F.col(s).alias("c_" + s) for s in SETTINGS])
     per_fleet = centres.groupBy(FLEET).agg(F.array_sort(F.collect_list(centre)).alias("_cs"))
-    joined = points.join(F.broadcast(per_fleet), FLEET)
+    joined = points.join(F.broadcast(per_fleet), FLEET, how)
 
     def closer(best: Column, c: Column) -> Column:
         d = sum((F.col(s) - c["c_" + s]) ** 2 for s in SETTINGS)
@@ -124,3 +129,31 @@ def operating_regimes(rows: DataFrame, fleets: DataFrame, max_iter: int = 200) -
         F.broadcast(numbered.select(FLEET, "seed", "cluster")), [FLEET, "seed"]
     ).drop("seed")
     return clusters, assignment
+
+
+def with_regime(rows: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Add ``regime``, the nearest of the fleet's ``clusters``; null where a setting is null."""
+    nearest = assign(rows, clusters.select(FLEET, F.col("cluster").alias("seed"), *SETTINGS), "left")
+    complete = F.col(S1).isNotNull() & F.col(S2).isNotNull() & F.col(S3).isNotNull()
+    return nearest.withColumn("regime", F.when(complete, F.col("seed")).cast("int")).drop("seed")
+
+
+def normalised_sensors(rows: DataFrame, clusters: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
+    """``fleet, split, unit_id, cycle, regime`` and every sensor standardised within its regime, a row for each row.
+
+    Mean and population deviation come from the train rows of the fleet and regime, so rows to be
+    predicted never shape the scale. A sensor that is constant there gives 0. A reading is null where
+    it was null, has no regime, or its regime has no train reading.
+    """
+    found = with_regime(rows, clusters)
+    scale = found.where((F.col(SPLIT) == TRAIN) & F.col("regime").isNotNull()).groupBy(FLEET, "regime").agg(
+        *[F.struct(F.avg(c).alias("a"), F.stddev_pop(c).alias("s"), (F.min(c) < F.max(c)).alias("varies")).alias(f"_{c}") for c in sensors]
+    )
+
+    def z(c: str) -> Column:
+        by = F.col(f"_{c}")
+        scaled = F.when(by["varies"], safe_ratio(F.col(c) - by["a"], by["s"])).when(~by["varies"], F.lit(0.0))
+        return F.when(F.col(c).isNotNull(), scaled).alias(c)
+
+    # One row per fleet and regime.
+    return found.join(F.broadcast(scale), [FLEET, "regime"], "left").select(FLEET, SPLIT, UNIT, CYCLE, "regime", *map(z, sensors))

@@ -68,16 +68,18 @@ def with_lifetime(
     name: str = "lifetime",
     block: int = BLOCK,
     unit_extra: DataFrame | None = None,
+    extra_how: str = "inner",
 ) -> DataFrame:
     """Add the engine's largest cycle to every row, without a per-engine sort.
 
     ``unit_extra`` (one row per engine, keyed by ``unit``) is attached to the
-    block table first and so reaches the rows through the same balanced join.
+    block table first and so reaches the rows through the same balanced join;
+    with ``extra_how="left"`` engines without one stay.
     Filters on cycle must come after this step, or they change the lifetime.
     """
     blocks = unit_blocks(rows, unit, cycle, block).select(unit, "_blk", F.col("lifetime").alias(name))
     if unit_extra is not None:
-        blocks = blocks.join(unit_extra, on=unit, how="inner")
+        blocks = blocks.join(unit_extra, on=unit, how=extra_how)
     keyed = rows.withColumn("_blk", _block(cycle, block))
     return keyed.join(blocks, on=[unit, "_blk"], how="inner").drop("_blk")
 

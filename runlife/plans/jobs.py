@@ -36,6 +36,7 @@ from runlife.operators import (
     stages,
     traces,
     units,
+    wear,
 )
 from runlife.session import build_session, shared_dir
 from runlife.sources import landed
@@ -148,6 +149,22 @@ def life_stage_study(
     return _saved(spark, result, output, "summary")
 
 
+def regime_degradation(
+    spark: SparkSession, tables: str, output: str, fleets: Sequence[str] | None = None
+) -> DataFrame:
+    """Which sensors follow wear once the operating regimes are taken out; returns the per-sensor summary.
+
+    Writes the regimes, every reading standardised within its regime, and each sensor's change point.
+    """
+    shared_dir(spark)  # reliable checkpoints need the shared folder
+    rows = _saved(spark, _fleet_filter(current.current_rows(read_engine_cycles(spark, tables)), fleets), output, "current_rows")
+    clusters = _saved(spark, regimes.operating_regimes(rows, read_fleets(spark, tables))[0], output, "operating_condition_clusters")
+    normalised = _saved(spark, regimes.normalised_sensors(rows, clusters), output, "regime_normalised_sensors")
+    train = normalised.where(F.col(SPLIT) == TRAIN)
+    _save(wear.change_points(train, lifecycle.unit_lifetimes(train)), output, "sensor_change_points")
+    return _saved(spark, wear.regime_degradation(lifecycle.with_life_stage(train)), output, "summary")
+
+
 def data_quality(
     spark: SparkSession,
     tables: str,
@@ -186,6 +203,16 @@ def ingest_files(
     return _saved(spark, landed.typed_telemetry(classified), output, "telemetry")
 
 
+def text_folder_rul(spark: SparkSession, text_files: str, output: str) -> DataFrame:
+    """Train, test and label text files of a folder as one typed table with every reading's remaining life.
+
+    The typed readings, the labels and the quarantined lines are written beside it.
+    """
+    telemetry = ingest_files(spark, "", output, text_files)
+    labels = spark.read.parquet(os.path.join(output, "rul_labels"))
+    return _saved(spark, lifecycle.file_rul(telemetry, labels), output, "telemetry_rul")
+
+
 def merge_corrections(spark: SparkSession, tables: str, output: str) -> DataFrame:
     """Current readings with the change log applied, written as a table."""
     cur = current.current_rows(read_engine_cycles(spark, tables))
@@ -241,17 +268,22 @@ def life_stage_job(spark: SparkSession, tables: str) -> DataFrame:
     return life_stage_study(spark, tables, job_dir(spark, "life_stage", tables))
 
 
+def regime_degradation_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The degradation study without operating regimes over every fleet, written under the shared folder."""
+    return regime_degradation(spark, tables, job_dir(spark, "regime_degradation", tables))
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="runlife.plans.jobs", description=__doc__.split("\n")[0])
     parser.add_argument(
         "job",
-        choices=["current", "train-rul", "degradation", "life-stage", "profile", "ingest", "merge", "regimes", "rul-model"],
+        choices=["current", "train-rul", "degradation", "life-stage", "regime-degradation", "profile", "ingest", "text-rul", "merge", "regimes", "rul-model"],
     )
-    parser.add_argument("--tables", required=True, help="folder holding <table>.parquet")
+    parser.add_argument("--tables", default="", help="folder holding <table>.parquet")
     parser.add_argument("--output", required=True, help="folder for the result tables")
     parser.add_argument("--fleets", default="", help="comma-separated fleet codes (default: all)")
     parser.add_argument("--units", default="", help="comma-separated engine ids for traces")
-    parser.add_argument("--text-files", default=None, help="ingest: folder of landed .txt files")
+    parser.add_argument("--text-files", default=None, help="ingest, text-rul: folder of landed .txt files")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(f"runlife-{args.job}", args.master)
@@ -260,11 +292,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         degradation_eda(spark, args.tables, args.output, fleets)
     elif args.job == "life-stage":
         life_stage_study(spark, args.tables, args.output, fleets)
+    elif args.job == "regime-degradation":
+        regime_degradation(spark, args.tables, args.output, fleets)
     elif args.job == "profile":
         unit_ids = [int(u) for u in args.units.split(",") if u] or None
         data_quality(spark, args.tables, args.output, unit_ids, fleets)
     elif args.job == "ingest":
         ingest_files(spark, args.tables, args.output, args.text_files)
+    elif args.job == "text-rul":
+        text_folder_rul(spark, args.text_files, args.output)
     elif args.job == "merge":
         merge_corrections(spark, args.tables, args.output)
     elif args.job == "current":

@@ -56,10 +56,13 @@ classified AS (
              WHEN len(list_filter(toks, lambda t: NOT regexp_full_match(t, '{_N}'))) > 0 THEN 'non-numeric token'
              WHEN NOT (regexp_full_match(toks[1], '{_W}') AND regexp_full_match(toks[2], '{_W}'))
                THEN 'engine number or cycle is not a whole number'
+             WHEN TRY_CAST(toks[1] AS BIGINT) IS NULL OR TRY_CAST(toks[2] AS BIGINT) IS NULL
+               THEN 'engine number or cycle is out of range'
         END
       WHEN kind = 'rul' THEN
         CASE WHEN len(toks) <> 1 THEN 'wrong token count: ' || len(toks) || ' (expected 1)'
-             WHEN NOT regexp_full_match(toks[1], '{_W}') THEN 'non-numeric token' END
+             WHEN NOT regexp_full_match(toks[1], '{_W}') THEN 'non-numeric token'
+             WHEN TRY_CAST(toks[1] AS BIGINT) IS NULL THEN 'label is out of range' END
       ELSE 'file name is not a telemetry or label file'
     END AS reason
   FROM info
@@ -124,3 +127,10 @@ SELECT file_name, landed_at, kind, fleet, CAST(n_lines AS BIGINT) AS n_lines,
        landed_at = max(landed_at) OVER (PARTITION BY file_name) AS is_latest
 FROM per
 """
+
+TEXT_FOLDER_RUL_SQL = f"""
+WITH telemetry AS ({INGEST_TELEMETRY_FILES_SQL}), labels AS ({INGEST_RUL_LABEL_FILES_SQL})
+SELECT t.*, CAST(max(t.cycle) OVER (PARTITION BY t.file_name, t.unit_no) - t.cycle
+                 + CASE WHEN t.split = 'train' THEN 0 ELSE l.rul END AS BIGINT) AS rul
+FROM telemetry t LEFT JOIN labels l ON l.test_file = t.file_name AND l.unit_no = t.unit_no
+"""

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from runlife.sources import landed
+from pyspark.sql import functions as F
+
+from runlife.plans import jobs
+from runlife.sources import landed, text_files
 
 T = dt.datetime(2025, 3, 1)
 GOOD = ["7", "12"] + ["-0.0007", "4.7060e+01", "100.0"] + ["518.67"] * 20 + ["NaN"]
@@ -93,3 +96,48 @@ def test_text_files_round_trip(spark, scratch_dir):
     labels = sorted((r["unit_no"], r["rul"]) for r in landed.ingest_labels(lines).collect())
     assert labels == [(1, 31), (2, 44)]
     assert [q["line_no"] for q in landed.telemetry_quarantine(lines).collect()] == [3]
+
+
+def test_line_numbers_of_a_file_read_by_several_tasks(spark, scratch_dir):
+    # Made-up content: blank lines, carriage returns, a line longer than a block, no final line feed.
+    text = ["a line", "", "b\r", "long " * 700, *(f"{i} {'x' * (i % 50)}" for i in range(900)), "", "last"]
+    for name, end in (("one two.txt", ""), ("three.txt", "\n")):
+        with open(f"{scratch_dir}/{name}", "w", newline="\n") as file:
+            file.write("\n".join(text) + end)
+    open(f"{scratch_dir}/empty.txt", "w").close()
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before = [spark.conf.get(name) for name in names]
+    try:
+        for name in names:
+            spark.conf.set(name, "1000")
+        lines = text_files.read_landed_text(spark, scratch_dir, base=f"file:{scratch_dir}")
+        assert lines.select(F.spark_partition_id()).distinct().count() > 1
+        rows = lines.collect()
+        assert spark.read.option("recursiveFileLookup", True).text(scratch_dir).rdd.getNumPartitions() > 20
+    finally:
+        for name, value in zip(names, before):
+            spark.conf.set(name, value)
+    for name in ("one two.txt", "three.txt"):
+        own = sorted((r.line_no, r.line) for r in rows if r.file_name == name)
+        assert own == list(enumerate(text, 1))
+    assert len(rows) == 2 * len(text)
+
+
+def test_remaining_life_from_text_files(spark, scratch_dir):
+    # Made-up readings: a train engine, a labelled and an unlabelled test engine, and an impossible cycle.
+    rest = " ".join(["1.5"] * 24)
+    files = {
+        "train_F01_a.txt": [f"1 {c} {rest}" for c in (1, 2, 5)],
+        "test_F01_a.txt": [f"1 3 {rest}", f"2 4 {rest}", f"1 1 {rest}", f"1 {10**30} {rest}"],
+        "rul_F01_a.txt": ["7 "],
+    }
+    for name, lines in files.items():
+        with open(f"{scratch_dir}/{name}", "w") as file:
+            file.write("\n".join(lines) + "\n")
+    rows = jobs.text_folder_rul(spark, scratch_dir, f"{scratch_dir}/out").collect()
+    assert sorted((r.file_name[:5], r.unit_no, r.cycle, r.rul) for r in rows if r.rul is not None) == [
+        ("test_", 1, 1, 9), ("test_", 1, 3, 7), ("train", 1, 1, 4), ("train", 1, 2, 3), ("train", 1, 5, 0)
+    ]
+    assert [(r.unit_no, r.cycle) for r in rows if r.rul is None] == [(2, 4)]
+    bad = spark.read.parquet(f"{scratch_dir}/out/quarantine").collect()
+    assert [(r.line_no, r.reason) for r in bad] == [(4, "engine number or cycle is out of range")]
