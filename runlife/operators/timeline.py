@@ -69,15 +69,18 @@ def with_lifetime(
     block: int = BLOCK,
     unit_extra: DataFrame | None = None,
     extra_how: str = "inner",
+    rows_name: str | None = None,
 ) -> DataFrame:
     """Add the engine's largest cycle to every row, without a per-engine sort.
 
     ``unit_extra`` (one row per engine, keyed by ``unit``) is attached to the
     block table first and so reaches the rows through the same balanced join;
-    with ``extra_how="left"`` engines without one stay.
+    with ``extra_how="left"`` engines without one stay. ``rows_name`` also adds
+    the engine's number of rows under that name.
     Filters on cycle must come after this step, or they change the lifetime.
     """
-    blocks = unit_blocks(rows, unit, cycle, block).select(unit, "_blk", F.col("lifetime").alias(name))
+    counted = [F.col("_n_unit").alias(rows_name)] if rows_name else []
+    blocks = unit_blocks(rows, unit, cycle, block).select(unit, "_blk", F.col("lifetime").alias(name), *counted)
     if unit_extra is not None:
         blocks = blocks.join(unit_extra, on=unit, how=extra_how)
     keyed = rows.withColumn("_blk", _block(cycle, block))

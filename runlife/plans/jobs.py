@@ -241,15 +241,12 @@ def regimes_job(spark: SparkSession, tables: str, output: str) -> DataFrame:
 
 
 def rul_model_job(spark: SparkSession, tables: str, output: str) -> DataFrame:
-    """Fit one RUL model per fleet, write predictions and the error per fleet."""
-    shared_dir(spark)  # reliable checkpoints need the shared folder
+    """Fit one RUL model per fleet; write the models, the predictions and the error per fleet."""
     rows = _saved(spark, current.current_rows(read_engine_cycles(spark, tables)), output, "current_engine_cycles")
-    train = _saved(spark, lifecycle.train_rul(rows.where(F.col(SPLIT) == TRAIN)), output, "train_rul")
+    models = _saved(spark, regression.fit(rows.where(F.col(SPLIT) == TRAIN), read_fleets(spark, tables)), output, "rul_models")
     test_last = regression.last_cycle_rows(rows.where(F.col(SPLIT) == TEST), read_rul_labels(spark, tables))
-    fleets = [r[FLEET] for r in read_fleets(spark, tables).select(FLEET).orderBy(FLEET).collect()]
-    predictions, errors = regression.fit_predict(train, test_last, fleets)
-    predictions = _saved(spark, predictions, output, "rul_predictions")
-    _save(errors, output, "rul_errors")
+    predictions = _saved(spark, regression.test_predictions(test_last, models), output, "rul_predictions")
+    _save(regression.prediction_errors(predictions), output, "rul_errors")
     return predictions
 
 
