@@ -1,9 +1,7 @@
 """Interquartile-range fences and outlier flags, fleet-wide per sensor.
 
-Quartiles are exact (``percentile``, linear interpolation). Its buffer holds
-the distinct readings of one (fleet, sensor) group, which suits quantised
-sensor readings; ``approx_sensor_quartiles`` is the fixed-memory alternative
-for very large fleets. Fences then join back to the readings: the fence table
+Quartiles are exact, found by ranking only the readings near them;
+``approx_sensor_quartiles`` needs one pass less. Fences then join back to the readings: the fence table
 has one row per fleet and sensor, so it is broadcast and the flagging stays a
 map-side step with no shuffle of the readings.
 """
@@ -12,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlife.functions.columns import feature_position, ranked, to_long
@@ -23,16 +21,42 @@ def _readings_long(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return to_long(rows, [FLEET, UNIT, CYCLE], features)
 
 
-def sensor_quartiles(rows: DataFrame, features: Sequence[str] = SENSORS) -> DataFrame:
-    """``fleet, feature, q1, q3``: exact quartiles of the non-null readings."""
-    q = F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.75)))
-    return (
-        _readings_long(rows, features)
-        .where(F.col("value").isNotNull())
-        .groupBy(FLEET, "feature")
-        .agg(q.alias("_q"))
-        .select(FLEET, "feature", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
+def sensor_quartiles(rows: DataFrame, features: Sequence[str] = SENSORS, margin: float = 0.001) -> DataFrame:
+    """``fleet, feature, q1, q3``: exact quartiles of the non-null readings, interpolated linearly.
+
+    A sketch first gives two readings that stand about ``margin`` of all ranks below and above each
+    quartile. Readings outside them are only counted, with the one next to the bracket kept; those
+    inside are counted by value and ranked. So a fleet of any size ranks a small part of its readings.
+    """
+    long = _readings_long(rows, features).where(F.col("value").isNotNull()).select(FLEET, "feature", "value")
+    quartiles = [0.25, 0.75]
+    probes = [p + side for p in quartiles for side in (-margin, margin)]
+    # The sketch's own error is a tenth of the margin; one row per fleet and sensor.
+    sketch = long.groupBy(FLEET, "feature").agg(F.percentile_approx("value", probes, int(10 / margin)).alias("_at"))
+    brackets = F.array(*[
+        F.struct(F.lit(p).alias("p"), F.col("_at")[2 * i].alias("low"), F.col("_at")[2 * i + 1].alias("high")) for i, p in enumerate(quartiles)
+    ])
+    side = F.when(F.col("value") < F.col("low"), 0).when(F.col("value") > F.col("high"), 2).otherwise(1)
+    counted = (
+        long.join(F.broadcast(sketch), [FLEET, "feature"])
+        .select(FLEET, "feature", "value", F.inline(brackets))
+        .select(FLEET, "feature", "p", "value", side.alias("side"), F.when(side == 1, F.col("value")).alias("inside"))
+        .groupBy(FLEET, "feature", "p", "side", "inside")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("first"), F.max("value").alias("last"))
+    )
+    group = Window.partitionBy(FLEET, "feature", "p")
+    ranked_values = counted.select(
+        FLEET, "feature", "p",
+        F.when(F.col("side") == 0, F.col("last")).otherwise(F.col("first")).alias("value"),
+        F.sum("n").over(group.orderBy("side", "inside")).alias("upto"),
+        ((F.sum("n").over(group) - 1) * F.col("p")).alias("place"),
+    )
+    below, above = F.floor("place"), F.ceil("place")
+    found = ranked_values.groupBy(FLEET, "feature", "p", "place").agg(
+        F.min(F.when(F.col("upto") > below, F.col("value"))).alias("below"), F.min(F.when(F.col("upto") > above, F.col("value"))).alias("above")
     )
+    quartile = F.when(below == above, F.col("below")).otherwise((above - F.col("place")) * F.col("below") + (F.col("place") - below) * F.col("above"))
+    return found.groupBy(FLEET, "feature").agg(*[F.max(F.when(F.col("p") == p, quartile)).alias(name) for p, name in zip(quartiles, ("q1", "q3"))])
 
 
 def approx_sensor_quartiles(

@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from runlife.operators import correlation, current, lifecycle, stages
+from runlife.operators import correlation, current, lifecycle, outliers, stages
 from runlife.plans import degradation, landing, life_study, profiling, readings
 from tests.fleets import frame, reading, tiny_fleet_rows
 
@@ -98,3 +99,14 @@ def test_only_the_block_table_is_shuffled_by_engine_alone(spark, data_dir):
             if len(keys) == 1:
                 # The only engine-keyed shuffle carries the per-block counts table.
                 assert any("_n#" in l or "_blk" in l for l in lines[i : i + 4])
+
+
+@pytest.mark.parametrize("margin", [0.001, 0.1])
+def test_quartiles_equal_a_full_sort(spark, margin):
+    rng = random.Random(8)
+    groups = {f"F{n}": [rng.choice([rng.gauss(0, 1), 0.5, -3.0]) for _ in range(n)] for n in (1, 2, 3, 4, 5, 6, 7, 401, 402, 403, 5000)}
+    groups["same"] = [2.5] * 700
+    rows = [(fleet, i, 1, x, None) for fleet, values in groups.items() for i, x in enumerate(values)]
+    table = spark.createDataFrame(rows, "fleet string, unit_id long, cycle long, sensor_1 double, sensor_2 double")
+    got = {r.fleet: (r.q1, r.q3) for r in outliers.sensor_quartiles(table, ["sensor_1", "sensor_2"], margin).collect()}
+    assert got == {fleet: pytest.approx(tuple(np.quantile(values, [0.25, 0.75]))) for fleet, values in groups.items()}
