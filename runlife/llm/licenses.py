@@ -50,10 +50,10 @@ def license_words(text: Column) -> Column:
     return F.regexp_extract_all(lower, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), F.lit(0))
 
 
-def _license_places(spark: SparkSession) -> DataFrame:
+def _license_places(spark: SparkSession, notices: dict[str, str]) -> DataFrame:
     """Each pair of words of the licenses: hash, license, offset in it, and how many pairs the license has."""
     rows = []
-    for number, (text, label) in enumerate([*PHRASES.items(), *NOTICES.items()]):
+    for number, (text, label) in enumerate([*PHRASES.items(), *notices.items()]):
         words = text.split()
         pairs = [(i, a, b) for i, (a, b) in enumerate(zip(words[:-1], words[1:], strict=True)) if not {a, b} <= FREQUENT]
         rows += [(number, label, text in PHRASES, i, len(pairs), a, b) for i, a, b in pairs]
@@ -61,55 +61,61 @@ def _license_places(spark: SparkSession) -> DataFrame:
     return table.withColumn("pair", F.xxhash64("a", "b")).drop("a", "b")
 
 
-def license_spans(docs: DataFrame) -> DataFrame:
+def license_spans(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataFrame:
     """Spans of license text: doc_id, label, phrase (or notice), start and end word (from 0, end exclusive), share.
 
     ``share`` is the part of the license's word pairs that the span holds. Documents
-    without licenses, and null or empty texts, have no row. Rows that repeat a
-    doc_id must be told apart by the caller.
+    without licenses, and null or empty texts, have no row; equal rows have one result,
+    and rows that share a doc_id but not the text have their own.
     """
-    return _spans(docs.select("doc_id", license_words(F.col("text")).alias("words")))
+    return _spans(_worded(docs), notices).drop("text_hash")
 
 
-def _spans(worded: DataFrame) -> DataFrame:
+def _worded(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), license_words(F.col("text")).alias("words"))
+
+
+def _spans(worded: DataFrame, notices: dict[str, str]) -> DataFrame:
     pairs = F.transform(F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))), lambda word, i: F.xxhash64(F.get("words", i), word))
-    rolling = worded.select("doc_id", F.posexplode(pairs).alias("place", "pair"))
-    places = F.broadcast(_license_places(worded.sparkSession))  # fixed size: the licenses above
-    # Offsets are kept as bits of a long; every license above has fewer than 64 words.
+    document = ["doc_id", "text_hash"]
+    rolling = worded.select(*document, F.posexplode(pairs).alias("place", "pair"))
+    places = F.broadcast(_license_places(worded.sparkSession, notices))  # fixed size: the licenses above
     votes = (
         rolling.join(places, "pair")
-        .groupBy("doc_id", "license", "label", "phrase", "pairs", (F.col("place") - F.col("offset")).alias("diagonal"))
-        .agg(F.count("*").alias("votes"), F.bit_or(F.expr("shiftleft(1L, offset)")).alias("offsets"), F.min("place").alias("start"), (F.max("place") + 2).alias("end"))
+        .groupBy(*document, "license", "label", "phrase", "pairs", (F.col("place") - F.col("offset")).alias("diagonal"))
+        .agg(F.collect_set("offset").alias("offsets"), F.min("place").alias("start"), (F.max("place") + 2).alias("end"))
+        .withColumn("votes", F.size("offsets"))
     )
     # A phrase has one diagonal. In a notice, diagonals close to each other are one copy.
     phrases = votes.where("phrase AND votes = pairs")
-    near = Window.partitionBy("doc_id", "license").orderBy("diagonal")
+    near = Window.partitionBy(*document, "license").orderBy("diagonal")
     runs = votes.where("NOT phrase AND votes > 1").withColumn(
         "begins", (F.col("diagonal") - F.coalesce(F.lag("diagonal").over(near), F.lit(-(1 << 40))) > NEIGHBOURS).cast("int")
     )
     merged = (
         runs.withColumn("run", F.sum("begins").over(near))
-        .groupBy("doc_id", "license", "label", "phrase", "pairs", "run")
-        .agg(F.bit_count(F.bit_or("offsets")).alias("votes"), F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy(*document, "license", "label", "phrase", "pairs", "run")
+        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("offsets")))).alias("votes"), F.min("start").alias("start"), F.max("end").alias("end"))
         .where(F.col("votes") >= F.col("pairs") * ENOUGH)
     )
-    columns = ["doc_id", "label", "phrase", "start", "end", (F.col("votes") / F.col("pairs")).alias("share")]
+    columns = [*document, "label", "phrase", "start", "end", (F.col("votes") / F.col("pairs")).alias("share")]
     return phrases.select(*columns).unionByName(merged.select(*columns))
 
 
-def scan_licenses(docs: DataFrame) -> DataFrame:
-    """Licenses of every document, one row for each doc_id.
+def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataFrame:
+    """Licenses of every document, one row for each of ``docs``.
 
     n_words counts the words; n_base the places where a phrase stands, with the first
     and last of them as word positions (null without any); base_labels has the
     phrases' labels and labels also those of notices, sorted and joined by commas
     (empty without any); score, from 0 to 1, is the largest share of a license found.
-    A null text counts as empty. Other columns of ``docs`` are ignored.
+    A null text counts as empty. Other columns of ``docs`` are ignored. ``notices`` maps
+    license texts of any length, in lower case and without punctuation, to labels.
     """
-    worded = docs.select("doc_id", license_words(F.col("text")).alias("words"))
-    spans = _spans(worded)
+    worded = _worded(docs)
+    spans = _spans(worded, notices)
     phrase = F.col("phrase")
-    found = spans.groupBy("doc_id").agg(
+    found = spans.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
         F.count_if(phrase).alias("n_base"),
         F.min(F.when(phrase, F.col("start"))).alias("first_word"),
         F.max(F.when(phrase, F.col("start"))).alias("last_word"),
@@ -117,8 +123,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         F.array_join(F.array_sort(F.collect_set("label")), ",").alias("labels"),
         F.max("share").alias("score"),
     )
-    counted = worded.select("doc_id", F.size("words").cast("long").alias("n_words"))
-    return counted.join(found, "doc_id", "left").select(
+    counted = worded.select("doc_id", "text_hash", F.size("words").cast("long").alias("n_words"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    return counted.join(found, same, "left").select(
         "doc_id",
         "n_words",
         F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"),
