@@ -12,10 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlife.llm import mixing, near_text, pieces, repeated_bytes, toxicity
-from runlife.llm.tables import written
+from runlife.llm.tables import intermediate_tables, remove, written
 from runlife.session import shared_dir
 
 
+def _nested(docs: DataFrame) -> DataFrame:
+    """Each document as one value beside its id, so that no column of its own clashes with another."""
+    return docs.select("doc_id", F.struct("*").alias("doc"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose toxicity score is below the threshold; the network learns from the labels table."""
     network = toxicity.train(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
@@ -45,19 +50,18 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Where a cut falls inside a character, the rest of it becomes a replacement character.
     """
-    cleaned = repeated_bytes.without_repeated_bytes(docs).where("n_removed > 0").select("doc_id", "n_bytes", "n_removed", F.make_valid_utf8(F.col("kept").cast("string")).alias("_kept"))
-    joined = docs.join(cleaned.dropDuplicates(["doc_id"]), "doc_id", "left").where("n_removed IS NULL OR n_removed < n_bytes")
-    joined = joined.withColumn("text", F.coalesce("_kept", "text"))
-    if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return joined.select(*docs.columns)
+    cleaned = repeated_bytes.without_repeated_bytes(docs).where("n_removed > 0")
+    cleaned = cleaned.select("doc_id", F.struct((F.col("n_removed") < F.col("n_bytes")).alias("stays"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text")).alias("cut"))
+    joined = _nested(docs).join(cleaned.dropDuplicates(["doc_id"]), "doc_id", "left").where("cut IS NULL OR cut.stays")
+    new = {"text": F.coalesce("cut.text", "doc.text"), "n_chars": F.when(F.col("cut").isNull(), F.col("doc")["n_chars"]).otherwise(F.length("cut.text"))}
+    return joined.select(*(new.get(name, F.col("doc")[name]).alias(name) for name in docs.columns))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The mix of sources at their target weights: a document comes once for each pass that takes words of it."""
-    mixed = mixing.mix_sources(docs).where("taken > 0").select("doc_id", F.ceil(F.col("taken") / F.col("size")).cast("int").alias("_passes"))
-    joined = docs.join(mixed.dropDuplicates(["doc_id"]), "doc_id")
-    return joined.withColumn("_pass", F.explode(F.sequence(F.lit(1), "_passes"))).select(*docs.columns)
+    mixed = mixing.mix_sources(docs).where("taken > 0").select("doc_id", F.ceil(F.col("taken") / F.col("size")).cast("int").alias("passes"))
+    joined = _nested(docs).join(mixed.dropDuplicates(["doc_id"]), "doc_id")
+    return joined.select("doc", F.explode(F.sequence(F.lit(1), "passes"))).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -75,10 +79,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pass the documents through all stages; each result is written to the shared folder and read by the next."""
+    """Pass the documents through all stages; each result is written to the shared folder and read by the next.
+
+    Only the last result stays there.
+    """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     folder = shared_dir(spark, f"corpus-{uuid.uuid4().hex}")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")
+        with intermediate_tables(spark):
+            stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")
+        if number:
+            remove(spark, f"{folder}/{number - 1}")
         docs = spark.read.parquet(f"{folder}/{number}")
     return docs
