@@ -1,7 +1,7 @@
 """Arrow text columns as flat arrays: bytes, word boundaries and word hashes.
 
 The operators on words and bytes work on whole batches at a time. A batch is cut
-into slices of a few megabytes, so memory stays bounded whatever the batch size;
+into slices of half a megabyte, so memory stays bounded whatever the batch size;
 one longer text forms a slice of its own.
 """
 
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 # Word separators: space, tab, line feed, vertical tab, form feed, carriage return.
 _SEPARATOR = np.zeros(256, dtype=bool)
