@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from runlife.functions.columns import feature_position, pearson, rank_key, ranked, to_long
 from runlife.layout import CYCLE, FLEET, SENSORS, SPLIT, TRAIN, UNIT
 from runlife.operators.correlation import corr_with_rul
+from runlife.operators.ranks import millionths, with_mean_rank, with_running_counts
 from runlife.operators.stages import LATE, early_late_means
-from runlife.operators.timeline import BLOCK
-
-# Distinct values that share a slice of the ranking, as a power of two.
-VALUE_BITS = 14
+from runlife.operators.timeline import BLOCK, with_previous
 
 
 def trend_slopes(staged: DataFrame, features: Sequence[str] = SENSORS) -> DataFrame:
@@ -55,22 +53,12 @@ def change_points(readings: DataFrame, lifetimes: DataFrame, features: Sequence[
     spread over many tasks.
     """
     series = [UNIT, "feature"]
-    value = (F.round("value", 6) * 1_000_000).cast("decimal(38,0)").cast("bigint")
-    long = to_long(readings, [UNIT, CYCLE], features).where("value IS NOT NULL").select(*series, CYCLE, value.alias("v"))
-
-    counts = long.groupBy(*series, "v").agg(F.count(F.lit(1)).alias("same")).withColumn("slice", F.shiftright("v", VALUE_BITS))
+    long = to_long(readings, [UNIT, CYCLE], features).where("value IS NOT NULL").select(*series, CYCLE, millionths("value").alias("v"))
     whole = Window.partitionBy(*series)
     before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
-    slices = counts.groupBy(*series, "slice").agg(F.sum("same").alias("n")).select(
-        *series, "slice", F.sum("n").over(before(whole.orderBy("slice"))).alias("below"), F.sum("n").over(whole).alias("total")
-    )
-    inside = F.sum("same").over(before(Window.partitionBy(*series, "slice").orderBy("v")))
-    smaller = F.coalesce("below", F.lit(0)) + F.coalesce("inside", F.lit(0))
-    weights = (
-        counts.withColumn("inside", inside).join(slices, [*series, "slice"])
-        .where(F.col("same") < F.col("total"))
-        .select(*series, "v", (F.col("total") - F.col("same") - 2 * smaller).alias("weight"))
-    )
+    counts = with_running_counts(long.groupBy(*series, "v").agg(F.count(F.lit(1)).alias("same")), series, "v", ["same"])
+    weight = F.col("same_total") - F.col("same") - 2 * F.col("same_below")
+    weights = counts.where("same < same_total").select(*series, "v", weight.alias("weight"))
 
     blocked = long.join(weights, [*series, "v"]).withColumn("block", F.floor(F.col(CYCLE) / BLOCK))
     so_far = F.coalesce(F.sum("weight").over(before(Window.partitionBy(*series, "block").orderBy(CYCLE))), F.lit(0))
@@ -126,3 +114,55 @@ def survival_curve(rows: DataFrame) -> DataFrame:
     failures = durations.withColumn("n_at_risk", F.sum("n").over(longer)).where("n_failed > 0")
     survival = F.product(1 - F.col("n_failed") / F.col("n_at_risk")).over(Window.partitionBy(FLEET).orderBy(CYCLE))
     return failures.select(FLEET, CYCLE, F.col("n_at_risk").cast("bigint"), F.col("n_failed").cast("bigint"), survival.alias("survival"))
+
+
+def start_and_lifetime(readings: DataFrame, lifetimes: DataFrame, features: Sequence[str] = SENSORS, n: int = 10) -> DataFrame:
+    """``fleet, feature, n_engines, r, rank``: whether engines that start high or low in a sensor last longer.
+
+    An engine's start is its mean reading up to cycle ``n``, rounded to 6 decimals; r is Spearman's rank
+    correlation with lifetime over the fleet's engines, null below two or without any spread.
+    """
+    early = readings.where(F.col(CYCLE) <= n).groupBy(UNIT).agg(*[F.avg(c).alias(c) for c in features])
+    # Every engine has a place here, so that a fleet without early readings still has its rows.
+    engines = to_long(lifetimes.join(early, UNIT, "left"), [FLEET, "lifetime"], features)
+    starts = engines.where("value IS NOT NULL").select(FLEET, "feature", "lifetime", millionths("value").alias("start"))
+    group = [FLEET, "feature"]
+    ranks = with_mean_rank(with_mean_rank(starts, group, "start", "x"), group, "lifetime", "y")
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    r = F.when(varies, pearson(F.regr_sxy("y", "x"), F.regr_sxx("y", "x"), F.regr_syy("y", "x")))
+    found = ranks.groupBy(*group).agg(F.count(F.lit(1)).alias("n_engines"), r.alias("r"))
+    every = engines.select(*group).distinct().join(found, group, "left").withColumn("n_engines", F.coalesce("n_engines", F.lit(0)).cast("bigint"))
+    return ranked(every, [FLEET], [rank_key(F.abs("r")).desc_nulls_last(), feature_position(F.col("feature"))])
+
+
+def train_test_shift(readings: DataFrame, features: Sequence[str] = SENSORS) -> DataFrame:
+    """``fleet, feature, n_train, n_test, ks, rank``: how far test readings depart from those that a model learns from.
+
+    ``ks`` is the largest difference between the shares of train and of test readings up to any value
+    (Kolmogorov-Smirnov), null where a split has none. Readings are compared to 6 decimals.
+    """
+    group = [FLEET, "feature"]
+    long = to_long(readings, [FLEET, SPLIT], features)
+    counts = long.where("value IS NOT NULL").groupBy(*group, millionths("value").alias("v")).agg(
+        F.count_if(F.col(SPLIT) == TRAIN).alias("train"), F.count_if(F.col(SPLIT) != TRAIN).alias("test")
+    )
+    share = lambda c: F.try_divide(F.col(f"{c}_below") + F.col(c), F.col(f"{c}_total"))
+    found = with_running_counts(counts, group, "v", ["train", "test"]).groupBy(*group).agg(
+        F.max("train_total").alias("n_train"), F.max("test_total").alias("n_test"), F.max(F.abs(share("train") - share("test"))).alias("ks")
+    )
+    every = long.select(*group).distinct().join(found, group, "left").na.fill(0, ["n_train", "n_test"])
+    return ranked(every, [FLEET], [rank_key("ks").desc_nulls_last(), feature_position(F.col("feature"))])
+
+
+def missing_cycles(rows: DataFrame) -> DataFrame:
+    """``fleet, split, unit_id, first_missing, last_missing, n_missing``: the gaps in every engine's history.
+
+    Cycles count from 1 to the engine's last one. Fleet and split are those of its last row.
+    """
+    previous = F.greatest(F.coalesce(f"{CYCLE}_before", F.lit(0)), F.lit(0))
+    steps = with_previous(rows.select(UNIT, CYCLE), [CYCLE], suffix="_before").withColumn("first_missing", previous + 1)
+    gaps = steps.where(F.col("first_missing") < F.col(CYCLE)).select(UNIT, "first_missing", (F.col(CYCLE) - 1).alias("last_missing"))
+    last = rows.groupBy(UNIT).agg(F.max_by(FLEET, CYCLE).alias(FLEET), F.max_by(SPLIT, CYCLE).alias(SPLIT))
+    return gaps.join(last, UNIT).select(
+        FLEET, SPLIT, UNIT, "first_missing", "last_missing", (F.col("last_missing") - F.col("first_missing") + 1).alias("n_missing")
+    )

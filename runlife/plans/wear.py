@@ -38,6 +38,22 @@ def sensor_change_points(spark: SparkSession, root: str) -> DataFrame:
     return wear.change_points(train, lifecycle.unit_lifetimes(train))
 
 
+def initial_condition_vs_lifetime(spark: SparkSession, root: str) -> DataFrame:
+    """Whether an engine's starting condition foretells how long it lasts."""
+    train = regime_normalised_sensors(spark, root).where(F.col(SPLIT) == TRAIN).checkpoint()
+    return wear.start_and_lifetime(train, lifecycle.unit_lifetimes(train))
+
+
+def train_test_shift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each sensor's test readings depart from the train readings."""
+    return wear.train_test_shift(regime_normalised_sensors(spark, root))
+
+
+def missing_cycle_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """The gaps in every engine's history."""
+    return wear.missing_cycles(load_current(spark, root))
+
+
 _LATE = f"WITH {CURRENT_ROWS_SQL}, {LIFE_STAGES_SQL}, late AS (SELECT * FROM stages WHERE life_stage = 'Late-life')"
 
 SENSOR_TREND_SLOPES_SQL = f"""
@@ -62,3 +78,13 @@ risk AS (
 )
 SELECT *, product(1 - n_failed / n_at_risk) OVER (PARTITION BY fleet ORDER BY cycle) AS survival FROM risk
 """
+
+MISSING_CYCLE_RANGES_SQL = f"""
+WITH {CURRENT_ROWS_SQL},
+steps AS (
+  SELECT unit_id, cycle, greatest(coalesce(lag(cycle) OVER (PARTITION BY unit_id ORDER BY cycle), 0), 0) AS before FROM current_rows
+),
+last AS (SELECT unit_id, arg_max(fleet, cycle) AS fleet, arg_max(split, cycle) AS split FROM current_rows GROUP BY unit_id)
+SELECT fleet, split, unit_id, before + 1 AS first_missing, cycle - 1 AS last_missing, cycle - 1 - before AS n_missing
+FROM steps JOIN last USING (unit_id) WHERE cycle > before + 1
+"""

@@ -11,7 +11,7 @@ import pytest
 
 from tests.fleets import frame, reading
 from runlife.layout import SENSORS
-from runlife.operators import lifecycle, regimes, wear
+from runlife.operators import lifecycle, ranks, regimes, wear
 from runlife.plans import jobs
 
 
@@ -29,7 +29,7 @@ def _pettitt(values: list[tuple[int, float]]) -> tuple[int, int] | None:
 def test_change_points_equal_all_pairs(spark, monkeypatch, block, bits):
     # With small blocks every engine is ranked and summed in many slices.
     monkeypatch.setattr(wear, "BLOCK", block)
-    monkeypatch.setattr(wear, "VALUE_BITS", bits)
+    monkeypatch.setattr(ranks, "VALUE_BITS", bits)
     rng = random.Random(5)
     series = {
         (1, "sensor_1"): [(c, round(rng.gauss(c > 40, 0.5), 6)) for c in range(1, 70) if c % 9],
@@ -97,3 +97,21 @@ def test_regime_job_keeps_its_laws(spark, data_dir, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/sensor_change_points").count() > 0
     for r in summary:
         assert r.shift is None or r.shift == r.late_mean - r.early_mean
+
+
+def test_shift_and_start_by_hand(spark):
+    z = lambda unit, split, values: [("F01", split, unit, c, x, None) for c, x in enumerate(values, 1)]
+    rows = z(1, "train", [1.0, 1.0, 2.0, None]) + z(2, "train", [4.0]) + z(3, "test", [2.0, 5.0]) + z(4, "train", [0.5] * 12)
+    table = spark.createDataFrame(rows, "fleet string, split string, unit_id long, cycle long, sensor_1 double, sensor_2 double")
+    shift = wear.train_test_shift(table, ["sensor_1", "sensor_2"]).orderBy("rank").collect()
+    # Up to 1.0 stand 14 of 16 train readings and no test reading.
+    assert [tuple(r) for r in shift] == [("F01", "sensor_1", 16, 2, 14 / 16, 1), ("F01", "sensor_2", 0, 0, None, 2)]
+    lifetimes = spark.createDataFrame([("F01", 1, 20), ("F01", 2, 10), ("F01", 4, 900)], "fleet string, unit_id long, lifetime long")
+    start = wear.start_and_lifetime(table.where("split = 'train'"), lifetimes, ["sensor_1", "sensor_2"]).orderBy("rank").collect()
+    assert [tuple(r) for r in start] == [("F01", "sensor_1", 3, pytest.approx(-1), 1), ("F01", "sensor_2", 0, None, 2)]
+
+
+def test_gaps_add_up(spark):
+    rows = frame(spark, [reading(1, c) for c in (3, 4, 8)] + [reading(2, c, split="test") for c in (1, 2)])
+    got = sorted(tuple(r) for r in wear.missing_cycles(rows).collect())
+    assert got == [("F01", "train", 1, 1, 2, 2), ("F01", "train", 1, 5, 7, 3)]
