@@ -24,12 +24,15 @@ from pyspark.sql import functions as F
 from runlife.functions.columns import to_long
 from runlife.layout import CYCLE, FLEET, LAYOUT, PANEL_FEATURES, SENSORS, SETTINGS, SPLIT, TEST, TRAIN, UNIT
 from runlife.operators import (
+    alarms,
     correlation,
     current,
     distributions,
+    fault_modes,
     lifecycle,
     outliers,
     profile,
+    refresh,
     regimes,
     regression,
     signals,
@@ -149,6 +152,14 @@ def life_stage_study(
     return _saved(spark, result, output, "summary")
 
 
+def _normalised(spark: SparkSession, tables: str, output: str, fleets: Sequence[str] | None) -> DataFrame:
+    """Write the regimes and every reading standardised within its regime; returns the readings."""
+    shared_dir(spark)  # reliable checkpoints need the shared folder
+    rows = _saved(spark, _fleet_filter(current.current_rows(read_engine_cycles(spark, tables)), fleets), output, "current_rows")
+    clusters = _saved(spark, regimes.operating_regimes(rows, read_fleets(spark, tables))[0], output, "operating_condition_clusters")
+    return _saved(spark, regimes.normalised_sensors(rows, clusters), output, "regime_normalised_sensors")
+
+
 def regime_degradation(
     spark: SparkSession, tables: str, output: str, fleets: Sequence[str] | None = None
 ) -> DataFrame:
@@ -156,15 +167,81 @@ def regime_degradation(
 
     Writes the regimes, every reading standardised within its regime, and each sensor's change point.
     """
-    shared_dir(spark)  # reliable checkpoints need the shared folder
-    rows = _saved(spark, _fleet_filter(current.current_rows(read_engine_cycles(spark, tables)), fleets), output, "current_rows")
-    clusters = _saved(spark, regimes.operating_regimes(rows, read_fleets(spark, tables))[0], output, "operating_condition_clusters")
-    normalised = _saved(spark, regimes.normalised_sensors(rows, clusters), output, "regime_normalised_sensors")
-    train = normalised.where(F.col(SPLIT) == TRAIN)
+    train = _normalised(spark, tables, output, fleets).where(F.col(SPLIT) == TRAIN)
     _save(wear.change_points(train, lifecycle.unit_lifetimes(train)), output, "sensor_change_points")
     return _saved(spark, wear.regime_degradation(lifecycle.with_life_stage(train)), output, "summary")
 
 
+def early_warning(spark: SparkSession, tables: str, output: str, fleets: Sequence[str] | None = None) -> DataFrame:
+    """Write the wear alarms of failed and running engines; returns how many failures each sensor would have warned of."""
+    readings = _normalised(spark, tables, output, fleets)
+    fences = _saved(spark, alarms.healthy_fences(readings), output, "healthy_fences")
+    found = _saved(spark, alarms.wear_alarms(readings, fences), output, "wear_alarms")
+    return _saved(spark, alarms.early_warnings(found, alarms.last_rows(readings)), output, "summary")
+
+
+def fault_mode_table(spark: SparkSession, tables: str, output: str, fleets: Sequence[str] | None = None) -> DataFrame:
+    """Write and return the fault mode and wear of every engine run to failure."""
+    train = _normalised(spark, tables, output, fleets).where(F.col(SPLIT) == TRAIN)
+    moved = fault_modes.unit_wear(lifecycle.with_life_stage(train))
+    return _saved(spark, fault_modes.fault_modes(moved, read_fleets(spark, tables)), output, "fault_mode_clusters")
+
+
+def fault_mode_study(spark: SparkSession, tables: str, output: str, fleets: Sequence[str] | None = None) -> DataFrame:
+    """Write every failed engine's fault mode; returns how each mode moves each sensor and how long its engines last."""
+    modes = fault_mode_table(spark, tables, output, fleets)
+    readings = spark.read.parquet(os.path.join(output, "regime_normalised_sensors"))
+    lifetimes = lifecycle.unit_lifetimes(readings.where(F.col(SPLIT) == TRAIN))
+    return _saved(spark, fault_modes.mode_summary(modes, lifetimes), output, "summary")
+
+
+def rul_transfer(spark: SparkSession, tables: str, output: str, fleets: Sequence[str] | None = None) -> DataFrame:
+    """Fit a RUL model on each fleet's failures and try it on every fleet; returns the error of each pair of fleets.
+
+    Sensors are standardised within their regime, so that fleets compare. Writes the models and every prediction.
+    """
+    readings = _normalised(spark, tables, output, fleets)
+    train = readings.where(F.col(SPLIT) == TRAIN)
+    lifetimes = _saved(spark, lifecycle.unit_lifetimes(train), output, "unit_lifetimes")
+    inputs = [CYCLE, *SENSORS]
+    models = _saved(spark, regression.fit(train, lifetimes.select(FLEET).distinct(), inputs), output, "rul_models")
+    test_last = regression.last_cycle_rows(readings.where(F.col(SPLIT) == TEST), read_rul_labels(spark, tables))
+    predictions = _saved(spark, regression.transfer_predictions(test_last, models, inputs), output, "rul_predictions")
+    return _saved(spark, regression.transfer_errors(predictions, lifetimes), output, "summary")
+
+
+LIFE_TABLES = {
+    "unit_lifetimes": lifecycle.unit_lifetimes,
+    "train_rul": lifecycle.train_rul,
+    "life_stages": lifecycle.life_stages,
+}
+
+
+def store_life_tables(spark: SparkSession, tables: str, output: str) -> None:
+    """Write lifetimes, remaining useful life and life stages of train engines, ready to be refreshed."""
+    rows = _saved(spark, current_train(spark, tables, None), output, "current_train_rows")
+    for name, derive in LIFE_TABLES.items():
+        refresh.store_engines(derive(rows), os.path.join(output, name))
+
+
+def refresh_life_tables(spark: SparkSession, tables: str, corrections: str, output: str) -> DataFrame:
+    """Bring the tables of ``store_life_tables`` up to date with the corrections; returns the engines that changed.
+
+    Only engines named in a correction are read beyond the scan, and only changed ones are replaced.
+    Applying the same corrections again gives the same tables.
+    """
+    changes = read_cycle_corrections(spark, corrections)
+    named = read_engine_cycles(spark, tables).join(changes.select(UNIT).distinct(), UNIT, "left_semi")
+    before = _saved(spark, current.current_rows(named), output, "corrected_engines_before")
+    after = _saved(spark, current.merge_corrections(before, changes), output, "corrected_engines_after")
+    train = F.col(SPLIT) == TRAIN
+    changed = _saved(spark, refresh.changed_engines(before.where(train), after.where(train)), output, "changed_engines")
+    rows = after.where(train).join(changed.select(UNIT), UNIT, "left_semi")
+    for name, derive in LIFE_TABLES.items():
+        refresh.replace_engines(spark, os.path.join(output, name), changed, derive(rows), os.path.join(output, f"{name}_refreshed"))
+    return changed
+
+
 def data_quality(
     spark: SparkSession,
     tables: str,
@@ -270,17 +347,46 @@ def regime_degradation_job(spark: SparkSession, tables: str) -> DataFrame:
     return regime_degradation(spark, tables, job_dir(spark, "regime_degradation", tables))
 
 
+def early_warning_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The backtest of wear alarms over every fleet, written under the shared folder."""
+    return early_warning(spark, tables, job_dir(spark, "early_warning", tables))
+
+
+def fault_mode_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Every failed engine's fault mode, written under the shared folder."""
+    return fault_mode_table(spark, tables, job_dir(spark, "fault_mode_clusters", tables))
+
+
+def fault_mode_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The study of fault modes over every fleet, written under the shared folder."""
+    return fault_mode_study(spark, tables, job_dir(spark, "fault_modes", tables))
+
+
+def rul_transfer_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Every fleet's RUL model tried on every fleet, written under the shared folder."""
+    return rul_transfer(spark, tables, job_dir(spark, "rul_transfer", tables))
+
+
+def correction_refresh_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Life tables stored from the current readings, then brought up to date with the corrections beside them."""
+    output = job_dir(spark, "correction_refresh", tables)
+    store_life_tables(spark, tables, output)
+    return refresh_life_tables(spark, tables, tables, output)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="runlife.plans.jobs", description=__doc__.split("\n")[0])
     parser.add_argument(
         "job",
-        choices=["current", "train-rul", "degradation", "life-stage", "regime-degradation", "profile", "ingest", "text-rul", "merge", "regimes", "rul-model"],
+        choices=["current", "train-rul", "degradation", "life-stage", "regime-degradation", "profile", "ingest", "text-rul", "merge", "regimes", "rul-model",
+                 "early-warning", "fault-modes", "rul-transfer", "life-tables", "refresh"],
     )
     parser.add_argument("--tables", default="", help="folder holding <table>.parquet")
     parser.add_argument("--output", required=True, help="folder for the result tables")
     parser.add_argument("--fleets", default="", help="comma-separated fleet codes (default: all)")
     parser.add_argument("--units", default="", help="comma-separated engine ids for traces")
     parser.add_argument("--text-files", default=None, help="ingest, text-rul: folder of landed .txt files")
+    parser.add_argument("--corrections", default=None, help="refresh: folder holding cycle_corrections.parquet (default: that of --tables)")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(f"runlife-{args.job}", args.master)
@@ -291,6 +397,16 @@ def main(argv: Sequence[str] | None = None) -> None:
         life_stage_study(spark, args.tables, args.output, fleets)
     elif args.job == "regime-degradation":
         regime_degradation(spark, args.tables, args.output, fleets)
+    elif args.job == "early-warning":
+        early_warning(spark, args.tables, args.output, fleets)
+    elif args.job == "fault-modes":
+        fault_mode_study(spark, args.tables, args.output, fleets)
+    elif args.job == "rul-transfer":
+        rul_transfer(spark, args.tables, args.output, fleets)
+    elif args.job == "life-tables":
+        store_life_tables(spark, args.tables, args.output)
+    elif args.job == "refresh":
+        refresh_life_tables(spark, args.tables, args.corrections or args.tables, args.output)
     elif args.job == "profile":
         unit_ids = [int(u) for u in args.units.split(",") if u] or None
         data_quality(spark, args.tables, args.output, unit_ids, fleets)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlife.layout import SENSORS, SPLIT, TRAIN
-from runlife.operators import lifecycle, regimes, wear
+from runlife.operators import alarms, lifecycle, regimes, wear
 from runlife.plans.base import load_current, load_current_train
 from runlife.plans.sql import CURRENT_ROWS_SQL, LIFE_STAGES_SQL, pearson_sql, rank_sql, unpivot_sql
 from runlife.session import shared_dir
@@ -38,6 +38,12 @@ def sensor_change_points(spark: SparkSession, root: str) -> DataFrame:
     return wear.change_points(train, lifecycle.unit_lifetimes(train))
 
 
+def wear_alarms(spark: SparkSession, root: str) -> DataFrame:
+    """First cycle at which each sensor shows an engine to be worn, for failed and running engines."""
+    readings = regime_normalised_sensors(spark, root).checkpoint()
+    return alarms.wear_alarms(readings, alarms.healthy_fences(readings))
+
+
 def initial_condition_vs_lifetime(spark: SparkSession, root: str) -> DataFrame:
     """Whether an engine's starting condition foretells how long it lasts."""
     train = regime_normalised_sensors(spark, root).where(F.col(SPLIT) == TRAIN).checkpoint()
