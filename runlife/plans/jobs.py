@@ -200,11 +200,12 @@ def rul_transfer(spark: SparkSession, tables: str, output: str, fleets: Sequence
 
     Sensors are standardised within their regime, so that fleets compare. Writes the models and every prediction.
     """
-    readings = _normalised(spark, tables, output, fleets)
+    readings = regression.bounded(_normalised(spark, tables, output, fleets), SENSORS)
     train = readings.where(F.col(SPLIT) == TRAIN)
     lifetimes = _saved(spark, lifecycle.unit_lifetimes(train), output, "unit_lifetimes")
     inputs = [CYCLE, *SENSORS]
-    models = _saved(spark, regression.fit(train, lifetimes.select(FLEET).distinct(), inputs), output, "rul_models")
+    typical = regression.typical_lifetimes(lifetimes).withColumnRenamed("lifetime", "longest")
+    models = _saved(spark, regression.fit(train, typical, inputs, longest=typical), output, "rul_models")
     test_last = regression.last_cycle_rows(readings.where(F.col(SPLIT) == TEST), read_rul_labels(spark, tables))
     predictions = _saved(spark, regression.transfer_predictions(test_last, models, inputs), output, "rul_predictions")
     return _saved(spark, regression.transfer_errors(predictions, lifetimes), output, "summary")
