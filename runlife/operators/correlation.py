@@ -119,6 +119,10 @@ def corr_with(
     corr = pair_correlations(df, [(target, f) for f in features], group).select(
         *group, F.col("feature_b").alias("feature"), "r"
     )
+    return _ranked_features(corr, features, group)
+
+
+def _ranked_features(corr: DataFrame, features: Sequence[str], group: Sequence[str] = (FLEET,)) -> DataFrame:
     order_of = F.create_map(*[x for i, f in enumerate(features) for x in (F.lit(f), F.lit(i))])
     return ranked(
         corr,
@@ -127,6 +131,17 @@ def corr_with(
     )
 
 
+def matrix_row(matrix: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
+    """The result of ``corr_with``, taken from a matrix that holds the target and the features."""
+    row = matrix.where((F.col("feature_a") == target) & F.col("feature_b").isin(list(features)))
+    return _ranked_features(row.select(FLEET, F.col("feature_b").alias("feature"), "r"), features)
+
+
+def matrix_block(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The matrix of some of a matrix's features."""
+    return matrix.where(F.col("feature_a").isin(list(features)) & F.col("feature_b").isin(list(features)))
+
+
 def corr_with_cycle(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return corr_with(df, "cycle", features)
 
@@ -144,9 +159,14 @@ def corr_pairs(df: DataFrame, features: Sequence[str] = SENSORS) -> DataFrame:
 
     Rank by r rounded to 6 decimals, descending; ties by a's then b's position.
     """
-    pairs = pair_correlations(df, upper_pairs(features)).where(F.col("r").isNotNull())
+    return ranked_pairs(pair_correlations(df, upper_pairs(features)))
+
+
+def ranked_pairs(correlations: DataFrame) -> DataFrame:
+    """The result of ``corr_pairs`` from the correlations of a matrix or of single pairs."""
+    upper = feature_position(F.col("feature_a")) < feature_position(F.col("feature_b"))
     return ranked(
-        pairs,
+        correlations.where(F.col("r").isNotNull() & upper),
         [FLEET],
         [
             rank_key("r").desc(),

@@ -81,15 +81,16 @@ def degradation_eda(
     rows = _saved(spark, current_train(spark, tables, fleets), output, "current_train_rows")
     rul = _saved(spark, lifecycle.train_rul(rows), output, "train_rul")
 
-    _save(correlation.corr_matrix(rows, LAYOUT), output, "corr_matrix")
-    _save(correlation.corr_with_cycle(rows, LAYOUT), output, "corr_with_cycle")
+    # The other correlation tables of the readings are parts of this one.
+    matrix = _saved(spark, correlation.corr_matrix(rows, LAYOUT), output, "corr_matrix")
+    _save(correlation.matrix_row(matrix, CYCLE, LAYOUT), output, "corr_with_cycle")
     lifetimes = _saved(spark, lifecycle.unit_lifetimes(rows), output, "unit_lifetimes")
     _save(distributions.histogram(lifetimes, [FLEET], "lifetime", 15), output, "lifetime_histogram")
     _save(distributions.kde_curve(lifetimes, [FLEET], "lifetime", 15), output, "lifetime_density")
     _save(units.unit_sensor_means(rows), output, "unit_sensor_means")
     corr_rul = _saved(spark, correlation.corr_with_rul(rul), output, "corr_with_rul")
-    _save(correlation.sensor_corr_matrix(rows), output, "sensor_corr_matrix")
-    pairs = _saved(spark, correlation.corr_pairs(rows), output, "corr_pairs")
+    sensors = _saved(spark, correlation.matrix_block(matrix, SENSORS), output, "sensor_corr_matrix")
+    pairs = _saved(spark, correlation.ranked_pairs(sensors), output, "corr_pairs")
     _save(correlation.high_positive_pairs(pairs), output, "high_positive_pairs")
     _save(correlation.high_abs_pairs(pairs), output, "high_abs_pairs")
     _save(distributions.histogram(rul, [FLEET], "rul", 30), output, "rul_histogram")

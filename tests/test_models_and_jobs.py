@@ -7,7 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from runlife.operators import lifecycle, outliers, profile, regimes
+from runlife.layout import LAYOUT, SENSORS
+from runlife.operators import correlation, lifecycle, outliers, profile, regimes
 from runlife.plans import degradation, health, jobs, life_study, readings
 from runlife.plans.base import load_current, load_current_train
 from runlife.sources.tables import read_engine_cycles, read_fleets
@@ -113,6 +114,24 @@ def test_degradation_job_writes_and_reruns(spark, tables, scratch_dir):
     assert sorted(again.collect()) == sorted(first)
 
 
+@pytest.mark.parametrize("name", ["corr_with_cycle", "sensor_corr_matrix", "corr_pairs"])
+def test_parts_of_the_matrix_equal_their_reports(spark, tables, name):
+    matrix = degradation.corr_matrix(spark, tables)
+    part = {
+        "corr_with_cycle": lambda: correlation.matrix_row(matrix, "cycle", LAYOUT),
+        "sensor_corr_matrix": lambda: correlation.matrix_block(matrix, SENSORS),
+        "corr_pairs": lambda: correlation.ranked_pairs(correlation.matrix_block(matrix, SENSORS)),
+    }[name]()
+    want = getattr(degradation, name)(spark, tables)
+    key = [c for c in want.columns if c != "r"]
+    rows = lambda df: sorted(df.select(*key, "r").collect(), key=lambda r: r[:-1])
+    got, want = rows(part), rows(want)
+    assert [r[:-1] for r in got] == [r[:-1] for r in want]
+    # Engine ids are large numbers close together, so their correlations keep about seven digits.
+    digits = lambda r: 1e-6 if "unit_id" in tuple(r) else 1e-9
+    assert all(a.r == b.r or a.r == pytest.approx(b.r, abs=digits(a)) for a, b in zip(got, want))
+
+
 def test_rul_model_beats_the_fleet_mean_on_held_out_engines(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.01")
     pred = readings.rul_regression(spark, tables)
