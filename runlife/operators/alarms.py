@@ -9,11 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlife.functions.columns import feature_position, ranked, safe_ratio, to_long
 from runlife.layout import CYCLE, FLEET, SENSORS, SPLIT, STAGES, TEST, TRAIN, UNIT
+from runlife.operators.engines import WHOLE, by_length, each_engine, series
 from runlife.operators.lifecycle import with_life_stage
 from runlife.operators.outliers import iqr_fences, sensor_quartiles
 from runlife.operators.stages import EARLY
@@ -25,21 +28,61 @@ def last_rows(readings: DataFrame) -> DataFrame:
     return readings.groupBy(UNIT).agg(F.max_by(FLEET, CYCLE).alias(FLEET), F.max_by(SPLIT, CYCLE).alias(SPLIT))
 
 
-def healthy_fences(readings: DataFrame, features: Sequence[str] = SENSORS) -> DataFrame:
-    """Interquartile-range fences of every sensor over the early life of engines run to failure."""
+def healthy_rows(readings: DataFrame) -> DataFrame:
+    """The early life of engines run to failure."""
     staged = with_life_stage(readings.where(F.col(SPLIT) == TRAIN))
-    return iqr_fences(sensor_quartiles(staged.where(F.col("life_stage") == EARLY), features))
+    return staged.where(F.col("life_stage") == EARLY).select(*readings.columns)
+
+
+def healthy_fences(healthy: DataFrame, features: Sequence[str] = SENSORS) -> DataFrame:
+    """Interquartile-range fences of every sensor over ``healthy_rows``, which are read twice."""
+    return iqr_fences(sensor_quartiles(healthy, features))
 
 
 def wear_alarms(
-    readings: DataFrame, fences: DataFrame, features: Sequence[str] = SENSORS, width: int = 10, margin: float = 0.001
+    readings: DataFrame, fences: DataFrame, features: Sequence[str] = SENSORS, width: int = 10, margin: float = 0.001, whole: int = WHOLE
 ) -> DataFrame:
     """``fleet, split, unit_id, feature, alarm_cycle, direction, rul`` for each engine and sensor with an alarm.
 
     The alarm is the first cycle where the median of the last ``width`` non-null readings lies more than
     ``margin`` above ('up') or below ('down') the fences of the engine's last fleet. ``rul`` is what was
-    left of a failed engine's life, null for a running one.
+    left of a failed engine's life, null for a running one. Engines of more than ``whole`` rows are spread
+    over many tasks. ``readings`` are read several times, so they should be stored.
     """
+    # One row per fleet and sensor.
+    limits = fences.select(FLEET, "feature", "lower", "upper").collect()
+    short, long = by_length(readings.select(FLEET, SPLIT, UNIT, CYCLE, *features), whole)
+    known = readings.sparkSession.createDataFrame(limits, f"{FLEET} string, feature string, lower double, upper double")
+    return _whole_alarms(short, limits, features, width, margin).unionByName(_sliced_alarms(long, known, features, width, margin))
+
+
+def _whole_alarms(readings: DataFrame, fences: Sequence[tuple], features: Sequence[str], width: int, margin: float) -> DataFrame:
+    bounds = {
+        (fleet, feature): (lower - margin, upper + margin) for fleet, feature, lower, upper in fences if lower is not None and upper is not None
+    }
+
+    def found(engine: pa.Table) -> list[tuple]:
+        cycles, alarms = engine[CYCLE].to_numpy(), []
+        fleet, split, unit = (engine[c][-1].as_py() for c in (FLEET, SPLIT, UNIT))
+        for name, places, values in series(engine, features):
+            low, high = bounds.get((fleet, name), (-np.inf, np.inf))
+            # A median lies outside only if readings do.
+            if len(values) < width or not ((values < low) | (values > high)).any():
+                continue
+            latest = np.sort(np.lib.stride_tricks.sliding_window_view(values, width), axis=1)
+            median = (latest[:, (width - 1) // 2] + latest[:, width // 2]) / 2
+            outside = np.flatnonzero((median < low) | (median > high))
+            if len(outside):
+                at = int(cycles[places[outside[0] + width - 1]])
+                left = int(cycles[-1]) - at if split == TRAIN else None
+                alarms.append((fleet, split, unit, name, at, "up" if median[outside[0]] > high else "down", left))
+        return alarms
+
+    schema = f"{FLEET} string, {SPLIT} string, {UNIT} bigint, feature string, alarm_cycle bigint, direction string, rul bigint"
+    return each_engine(readings, found, schema)
+
+
+def _sliced_alarms(readings: DataFrame, fences: DataFrame, features: Sequence[str], width: int, margin: float) -> DataFrame:
     placed = with_lifetime(readings.select(UNIT, CYCLE, *features), name="last_cycle", unit_extra=last_rows(readings))
     long = to_long(placed, [FLEET, SPLIT, UNIT, CYCLE, "last_cycle"], features).where(F.col("value").isNotNull())
     # A series is one sensor of one engine; its windows are cut into groups of neighbouring readings.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runlife.layout import SENSORS, SPLIT, TRAIN
 from runlife.operators import alarms, lifecycle, regimes, wear
-from runlife.plans.base import load_current, load_current_train
+from runlife.plans.base import load_current, load_current_train, stored
 from runlife.plans.sql import CURRENT_ROWS_SQL, LIFE_STAGES_SQL, pearson_sql, rank_sql, unpivot_sql
 from runlife.session import shared_dir
 from runlife.sources.tables import read_fleets
@@ -26,27 +26,26 @@ def lifetime_survival(spark: SparkSession, root: str) -> DataFrame:
 def regime_normalised_sensors(spark: SparkSession, root: str) -> DataFrame:
     """Every reading standardised within its operating regime."""
     shared_dir(spark)  # reliable checkpoints need the shared folder
-    rows = load_current(spark, root)
+    rows = stored(load_current(spark, root))
     clusters, _ = regimes.operating_regimes(rows, read_fleets(spark, root))
     return regimes.normalised_sensors(rows, clusters)
 
 
 def sensor_change_points(spark: SparkSession, root: str) -> DataFrame:
     """When each sensor of a train engine leaves its healthy level."""
-    # Kept in the checkpoint folder, since the test reads the rows several times.
-    train = regime_normalised_sensors(spark, root).where(F.col(SPLIT) == TRAIN).checkpoint()
+    train = stored(regime_normalised_sensors(spark, root).where(F.col(SPLIT) == TRAIN))
     return wear.change_points(train, lifecycle.unit_lifetimes(train))
 
 
 def wear_alarms(spark: SparkSession, root: str) -> DataFrame:
     """First cycle at which each sensor shows an engine to be worn, for failed and running engines."""
-    readings = regime_normalised_sensors(spark, root).checkpoint()
-    return alarms.wear_alarms(readings, alarms.healthy_fences(readings))
+    readings = stored(regime_normalised_sensors(spark, root))
+    return alarms.wear_alarms(readings, alarms.healthy_fences(stored(alarms.healthy_rows(readings))))
 
 
 def initial_condition_vs_lifetime(spark: SparkSession, root: str) -> DataFrame:
     """Whether an engine's starting condition foretells how long it lasts."""
-    train = regime_normalised_sensors(spark, root).where(F.col(SPLIT) == TRAIN).checkpoint()
+    train = stored(regime_normalised_sensors(spark, root).where(F.col(SPLIT) == TRAIN))
     return wear.start_and_lifetime(train, lifecycle.unit_lifetimes(train))
 
 
