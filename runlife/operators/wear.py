@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlife.functions.columns import feature_position, pearson, rank_key, ranked, to_long
 from runlife.layout import CYCLE, FLEET, SENSORS, SPLIT, TRAIN, UNIT
 from runlife.operators.correlation import corr_with_rul
+from runlife.operators.engines import WHOLE, by_length, each_engine, series
 from runlife.operators.ranks import millionths, with_mean_rank, with_running_counts
 from runlife.operators.stages import LATE, early_late_means
 from runlife.operators.timeline import BLOCK, with_previous
@@ -39,7 +42,7 @@ def trend_slopes(staged: DataFrame, features: Sequence[str] = SENSORS) -> DataFr
     return ranked(trends, [UNIT], [rank_key(F.abs("r")).desc_nulls_last(), feature_position(F.col("feature"))])
 
 
-def change_points(readings: DataFrame, lifetimes: DataFrame, features: Sequence[str] = SENSORS) -> DataFrame:
+def change_points(readings: DataFrame, lifetimes: DataFrame, features: Sequence[str] = SENSORS, whole: int = WHOLE) -> DataFrame:
     """When each sensor of each engine leaves its first level, by Pettitt's test on ranks.
 
     For a cut after t readings, U(t) counts the pairs across it that rise less those that fall. The
@@ -48,22 +51,50 @@ def change_points(readings: DataFrame, lifetimes: DataFrame, features: Sequence[
     6 decimals; ``fleet`` and ``rul`` come from ``lifetimes``. One glitch counts as one high or low value.
 
     No pairs are formed: a reading adds to U the number of larger readings less that of smaller ones,
-    which follows from its rank. Ranks and running sums are both taken in slices (of neighbouring values,
-    then of neighbouring cycles), with a small table of slice totals in between, so one huge engine is
-    spread over many tasks.
+    which follows from its rank. Engines of more than ``whole`` rows are spread over many tasks.
     """
-    series = [UNIT, "feature"]
-    long = to_long(readings, [UNIT, CYCLE], features).where("value IS NOT NULL").select(*series, CYCLE, millionths("value").alias("v"))
-    whole = Window.partitionBy(*series)
+    short, long = by_length(readings.select(UNIT, CYCLE, *features), whole)
+    found = _whole_changes(short, features).unionByName(_sliced_changes(long, features))
+    n, u = F.col("n_values").cast("double"), F.col("statistic").cast("double")
+    p_value = F.least(F.lit(1.0), 2 * F.exp(-6 * u**2 / (n**3 + n**2)))
+    return found.join(lifetimes.select(FLEET, UNIT, "lifetime"), UNIT).select(
+        FLEET, UNIT, "feature", "n_values", "change_cycle", "statistic", p_value.alias("p_value"),
+        (F.col("lifetime") - F.col("change_cycle")).cast("bigint").alias("rul"),
+    )
+
+
+def _whole_changes(readings: DataFrame, features: Sequence[str]) -> DataFrame:
+    def found(engine: pa.Table) -> list[tuple]:
+        cycles, unit, changes = engine[CYCLE].to_numpy(), engine[UNIT][0].as_py(), []
+        for name, places, values in series(engine, features):
+            _, rank, same = np.unique(values, return_inverse=True, return_counts=True)
+            if len(same) < 2:
+                continue
+            weight = len(values) - same - 2 * (np.cumsum(same) - same)
+            u = np.cumsum(weight[rank])[:-1]
+            cut = int(np.abs(u).argmax())
+            changes.append((unit, name, len(values), int(cycles[places[cut + 1]]), int(u[cut])))
+        return changes
+
+    rounded = readings.select(UNIT, CYCLE, *[millionths(c).alias(c) for c in features])
+    return each_engine(rounded, found, f"{UNIT} bigint, feature string, n_values bigint, change_cycle bigint, statistic bigint")
+
+
+def _sliced_changes(readings: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Ranks and running sums are both taken in slices (of neighbouring values, then of neighbouring cycles),
+    with a small table of slice totals in between."""
+    group = [UNIT, "feature"]
+    long = to_long(readings, [UNIT, CYCLE], features).where("value IS NOT NULL").select(*group, CYCLE, millionths("value").alias("v"))
+    whole = Window.partitionBy(*group)
     before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
-    counts = with_running_counts(long.groupBy(*series, "v").agg(F.count(F.lit(1)).alias("same")), series, "v", ["same"])
+    counts = with_running_counts(long.groupBy(*group, "v").agg(F.count(F.lit(1)).alias("same")), group, "v", ["same"])
     weight = F.col("same_total") - F.col("same") - 2 * F.col("same_below")
-    weights = counts.where("same < same_total").select(*series, "v", weight.alias("weight"))
+    weights = counts.where("same < same_total").select(*group, "v", weight.alias("weight"))
 
-    blocked = long.join(weights, [*series, "v"]).withColumn("block", F.floor(F.col(CYCLE) / BLOCK))
-    so_far = F.coalesce(F.sum("weight").over(before(Window.partitionBy(*series, "block").orderBy(CYCLE))), F.lit(0))
+    blocked = long.join(weights, [*group, "v"]).withColumn("block", F.floor(F.col(CYCLE) / BLOCK))
+    so_far = F.coalesce(F.sum("weight").over(before(Window.partitionBy(*group, "block").orderBy(CYCLE))), F.lit(0))
     # Within a block |U| is largest where the block's own sum is largest or smallest, whatever came before.
-    blocks = blocked.withColumn("u", so_far).groupBy(*series, "block").agg(
+    blocks = blocked.withColumn("u", so_far).groupBy(*group, "block").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("weight").alias("sum"),
         F.max(F.struct("u", (-F.col(CYCLE)).alias("at"))).alias("high"),
@@ -71,23 +102,17 @@ def change_points(readings: DataFrame, lifetimes: DataFrame, features: Sequence[
     )
     earlier = F.coalesce(F.sum("sum").over(before(whole.orderBy("block"))), F.lit(0))
     cuts = blocks.withColumn("earlier", earlier).select(
-        *series, "n",
+        *group, "n",
         F.explode(F.array(
             F.struct((F.col("earlier") + F.col("high.u")).alias("u"), F.col("high.at").alias("at")),
             F.struct((F.col("earlier") - F.col("low.u")).alias("u"), F.col("low.at").alias("at")),
         )).alias("cut"),
     )
-    best = cuts.groupBy(*series).agg(
+    best = cuts.groupBy(*group).agg(
         (F.sum("n") / 2).cast("bigint").alias("n_values"),
         F.max(F.struct(F.abs("cut.u").alias("size"), F.col("cut.at").alias("at"), F.col("cut.u").alias("u"))).alias("best"),
     )
-    n, u = F.col("n_values").cast("double"), F.col("best.u")
-    p_value = F.least(F.lit(1.0), 2 * F.exp(-6 * u.cast("double") ** 2 / (n**3 + n**2)))
-    return best.join(lifetimes.select(FLEET, UNIT, "lifetime"), UNIT).select(
-        FLEET, UNIT, "feature", "n_values",
-        (-F.col("best.at")).alias("change_cycle"), u.cast("bigint").alias("statistic"), p_value.alias("p_value"),
-        (F.col("lifetime") + F.col("best.at")).cast("bigint").alias("rul"),
-    )
+    return best.select(*group, "n_values", (-F.col("best.at")).alias("change_cycle"), F.col("best.u").cast("bigint").alias("statistic"))
 
 
 def regime_degradation(staged: DataFrame) -> DataFrame:

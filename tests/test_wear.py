@@ -25,9 +25,9 @@ def _pettitt(values: list[tuple[int, float]]) -> tuple[int, int] | None:
     return best[1:] if best[0] else None
 
 
-@pytest.mark.parametrize("block, bits", [(4096, 14), (8, 2)])
-def test_change_points_equal_all_pairs(spark, monkeypatch, block, bits):
-    # With small blocks every engine is ranked and summed in many slices.
+@pytest.mark.parametrize("block, bits, whole", [(4096, 14, 1 << 17), (4096, 14, 10), (8, 2, 10)])
+def test_change_points_equal_all_pairs(spark, monkeypatch, block, bits, whole):
+    # Engines longer than ``whole`` are spread over tasks; with small blocks they are ranked and summed in many slices.
     monkeypatch.setattr(wear, "BLOCK", block)
     monkeypatch.setattr(ranks, "VALUE_BITS", bits)
     rng = random.Random(5)
@@ -41,7 +41,7 @@ def test_change_points_equal_all_pairs(spark, monkeypatch, block, bits):
     rows = [(unit, c, *(dict(series.get((unit, s), [])).get(c) for s in ("sensor_1", "sensor_2"))) for unit in (1, 2, 3) for c in range(1, 70)]
     readings = spark.createDataFrame(rows, "unit_id long, cycle long, sensor_1 double, sensor_2 double")
     lifetimes = spark.createDataFrame([("F01", unit, 100) for unit in (1, 2, 3)], "fleet string, unit_id long, lifetime long")
-    got = {(r.unit_id, r.feature): r for r in wear.change_points(readings, lifetimes, ["sensor_1", "sensor_2"]).collect()}
+    got = {(r.unit_id, r.feature): r for r in wear.change_points(readings, lifetimes, ["sensor_1", "sensor_2"], whole=whole).collect()}
     want = {key: found for key, values in series.items() if (found := _pettitt(values))}
     assert {key: (r.change_cycle, r.statistic) for key, r in got.items()} == want
     for key, r in got.items():
