@@ -1,28 +1,57 @@
 """Pairwise Pearson correlation per group, with pairwise-complete rows.
 
-Each input row is expanded into one (pair, x, y) row per requested pair inside
-the scan's code-generated stage (the row's values travel as one array and a
-pair is a pair of indices into it), then one hash aggregate keyed by
-(group, pair) accumulates ``regr_sxy``, ``regr_sxx`` and ``regr_syy``. Those
-are Spark's numerically stable co-moments, merged across partial aggregates,
-so only fixed-size buffers cross the shuffle. ``try_divide`` keeps a zero
-variance from raising, and an exact min < max test finds constant sides.
-Only the pairs a result needs are generated.
+Each task sums the co-moments of all column pairs of its rows as small matrices, around its own
+means, so only a few numbers per group and pair cross the shuffle. There they are moved to the
+group's means and added up, which keeps them accurate for columns far from zero. An exact
+min < max test finds constant sides.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from runlife.functions.batches import by_key
 from runlife.functions.columns import feature_position, pearson, rank_key, ranked
 from runlife.layout import FLEET, SENSORS, SETTINGS
+from runlife.session import ship
 
 Pair = tuple[str, str]
 
 
+def _moments(x: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """``n, mean, spread, shared, low, high`` of column i over the rows that also hold column j, as matrices [i, j]."""
+    weight = present.astype(float)
+    centre = np.where(present, x, 0).sum(axis=0) / np.maximum(weight.sum(axis=0), 1)
+    z = np.where(present, x - centre, 0)
+    n, total = weight.T @ weight, z.T @ weight
+    offset = total / np.maximum(n, 1)
+    full = present.all(axis=1)
+    low = np.tile(x[full].min(axis=0, initial=np.inf)[:, None], len(n))
+    high = np.tile(x[full].max(axis=0, initial=-np.inf)[:, None], len(n))
+    some, held = x[~full], present[~full]
+    for j in range(len(n) if len(some) else 0):
+        both = held & held[:, j : j + 1]
+        low[:, j] = np.minimum(low[:, j], np.where(both, some, np.inf).min(axis=0))
+        high[:, j] = np.maximum(high[:, j], np.where(both, some, -np.inf).max(axis=0))
+    return np.stack([n, centre[:, None] + offset, (z**2).T @ weight - total * offset, z.T @ z - total * offset.T, low, high])
+
+
+def _merged(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The moments of two sets of rows together."""
+    n = a[0] + b[0]
+    step, share = b[1] - a[1], b[0] / np.maximum(n, 1)
+    between = a[0] * share
+    return np.stack([
+        n, np.where(a[0] > 0, a[1] + step * share, b[1]), a[2] + b[2] + step**2 * between, a[3] + b[3] + step * step.T * between,
+        np.minimum(a[4], b[4]), np.maximum(a[5], b[5]),
+    ])
+
+
 def pair_correlations(
     df: DataFrame, pairs: Sequence[Pair], group: Sequence[str] = (FLEET,)
 ) -> DataFrame:
@@ -32,50 +61,44 @@ def pair_correlations(
     two such rows or when a side has a single distinct value. A pair of a
     column with itself is 1 when the column varies.
     """
-    names_a = F.array(*[F.lit(a) for a, _ in pairs])
-    names_b = F.array(*[F.lit(b) for _, b in pairs])
-    # Each row carries its values once, as an array; pairs are indices into it,
-    # so the generated code stays small whatever the number of pairs.
-    columns = sorted({c for pair in pairs for c in pair})
-    slot = {c: i for i, c in enumerate(columns)}
-    index_a = F.array(*[F.lit(slot[a]) for a, _ in pairs])
-    index_b = F.array(*[F.lit(slot[b]) for _, b in pairs])
-    values = F.array(*[F.col(c).cast("double") for c in columns])
-    exploded = df.select(
-        *group,
-        values.alias("_v"),
-        F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))).alias("_pair"),
-    )
-    x = F.col("_v")[index_a[F.col("_pair")]]
-    y = F.col("_v")[index_b[F.col("_pair")]]
-    # Only rows where both values are present take part in a pair.
-    expanded = exploded.select(
-        *group,
-        "_pair",
-        F.when(y.isNotNull(), x).alias("_x"),
-        F.when(x.isNotNull(), y).alias("_y"),
-    )
-    moments = expanded.groupBy(*group, "_pair").agg(
-        F.regr_sxy("_y", "_x").alias("sxy"),
-        F.regr_sxx("_y", "_x").alias("sxx"),
-        F.regr_syy("_y", "_x").alias("syy"),
-        (F.min("_x") < F.max("_x")).alias("_x_varies"),
-        (F.min("_y") < F.max("_y")).alias("_y_varies"),
-    )
-    # A side with one distinct value has no spread. Merged partial moments can
-    # leave float noise instead of an exact zero, so constancy is decided by
-    # min < max, which is exact.
-    varies = F.coalesce(F.col("_x_varies") & F.col("_y_varies"), F.lit(False))
-    same = names_a[F.col("_pair")] == names_b[F.col("_pair")]
-    r = F.when(~varies, F.lit(None).cast("double")).when(same, F.lit(1.0)).otherwise(
-        pearson(F.col("sxy"), F.col("sxx"), F.col("syy"))
-    )
-    return moments.select(
-        *group,
-        names_a[F.col("_pair")].alias("feature_a"),
-        names_b[F.col("_pair")].alias("feature_b"),
-        r.alias("r"),
+    ship(df.sparkSession)
+    columns, group = sorted({c for pair in pairs for c in pair}), list(group)
+    first, second = (np.array([columns.index(pair[side]) for pair in pairs]) for side in (0, 1))
+    names = ["n", "x", "y", "sxx", "syy", "sxy", "x_low", "x_high", "y_low", "y_high"]
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[tuple, np.ndarray] = {}
+        kinds: list[pa.DataType] = []
+        for batch in batches:
+            kinds = [batch.schema.field(i).type for i in range(len(group))]
+            values = [batch.column(len(group) + i) for i in range(len(columns))]
+            x = np.column_stack([v.to_numpy(zero_copy_only=False) for v in values])
+            present = np.column_stack([v.is_valid().to_numpy(zero_copy_only=False) for v in values])
+            for key, own in by_key(batch, len(group)):
+                new = _moments(x[own], present[own])
+                found[key] = _merged(found[key], new) if key in found else new
+        for key, (n, mean, spread, shared, low, high) in found.items():
+            ab, ba = (first, second), (second, first)
+            sums = [n[ab], mean[ab], mean[ba], spread[ab], spread[ba], shared[ab], low[ab], high[ab], low[ba], high[ba]]
+            fixed = [pa.array([k] * len(pairs), kind) for k, kind in zip(key, kinds)]
+            yield pa.RecordBatch.from_arrays([*fixed, pa.array(range(len(pairs)), pa.int32()), *map(pa.array, sums)], names=[*group, "_pair", *names])
+
+    rows = df.select(*group, *[F.col(c).cast("double").alias(f"_{i}") for i, c in enumerate(columns)])
+    fields = [f"{c} {rows.schema[c].dataType.simpleString()}" for c in group]
+    parts = rows.mapInArrow(summed, ", ".join([*fields, "_pair int", *[f"{c} double" for c in names]]))
+    # A row for each task, group and pair.
+    whole = Window.partitionBy(*group, "_pair")
+    mean = lambda c: F.coalesce(F.try_divide(F.sum(F.col("n") * F.col(c)).over(whole), F.sum("n").over(whole)), F.lit(0.0))
+    moved = parts.withColumns({"dx": F.col("x") - mean("x"), "dy": F.col("y") - mean("y")})
+    total = lambda c, a, b: F.sum(F.col(c) + F.col("n") * F.col(a) * F.col(b))
+    moments = moved.groupBy(*group, "_pair").agg(
+        total("sxy", "dx", "dy").alias("sxy"), total("sxx", "dx", "dx").alias("sxx"), total("syy", "dy", "dy").alias("syy"),
+        ((F.min("x_low") < F.max("x_high")) & (F.min("y_low") < F.max("y_high"))).alias("varies"),
     )
+    # Sums of a constant column can leave float noise instead of an exact zero, so min < max decides.
+    names_a, names_b = (F.array(*[F.lit(pair[side]) for pair in pairs])[F.col("_pair")] for side in (0, 1))
+    r = F.when(F.col("varies"), F.when(names_a == names_b, F.lit(1.0)).otherwise(pearson(F.col("sxy"), F.col("sxx"), F.col("syy"))))
+    return moments.select(*group, names_a.alias("feature_a"), names_b.alias("feature_b"), r.alias("r"))
 
 
 def upper_pairs(features: Sequence[str]) -> list[Pair]:

@@ -33,23 +33,26 @@ def sensor_quartiles(rows: DataFrame, features: Sequence[str] = SENSORS, margin:
     probes = [p + side for p in quartiles for side in (-margin, margin)]
     # The sketch's own error is a tenth of the margin; one row per fleet and sensor.
     sketch = long.groupBy(FLEET, "feature").agg(F.percentile_approx("value", probes, int(10 / margin)).alias("_at"))
-    brackets = F.array(*[
-        F.struct(F.lit(p).alias("p"), F.col("_at")[2 * i].alias("low"), F.col("_at")[2 * i + 1].alias("high")) for i, p in enumerate(quartiles)
-    ])
-    side = F.when(F.col("value") < F.col("low"), 0).when(F.col("value") > F.col("high"), 2).otherwise(1)
+    value, at = F.col("value"), F.col("_at")
+    # Parts 1 and 3 are the brackets; 0, 2 and 4 hold the readings around them.
+    part = F.when(value < at[0], 0).when(value <= at[1], 1).when(value < at[2], 2).when(value <= at[3], 3).otherwise(4)
     counted = (
         long.join(F.broadcast(sketch), [FLEET, "feature"])
-        .select(FLEET, "feature", "value", F.inline(brackets))
-        .select(FLEET, "feature", "p", "value", side.alias("side"), F.when(side == 1, F.col("value")).alias("inside"))
-        .groupBy(FLEET, "feature", "p", "side", "inside")
+        .select(FLEET, "feature", "value", part.alias("part"))
+        .groupBy(FLEET, "feature", "part", F.when(F.col("part").isin(1, 3), value).alias("inside"))
         .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("first"), F.max("value").alias("last"))
     )
-    group = Window.partitionBy(FLEET, "feature", "p")
-    ranked_values = counted.select(
-        FLEET, "feature", "p",
-        F.when(F.col("side") == 0, F.col("last")).otherwise(F.col("first")).alias("value"),
-        F.sum("n").over(group.orderBy("side", "inside")).alias("upto"),
-        ((F.sum("n").over(group) - 1) * F.col("p")).alias("place"),
+    group = Window.partitionBy(FLEET, "feature")
+    upto = F.sum("n").over(group.orderBy("part", "inside"))
+    # The ranks of a part's first and last reading are known, and no others are needed.
+    ends = F.array(
+        F.struct(F.col("first").alias("value"), (F.col("upto") - F.col("n") + 1).alias("upto")), F.struct(F.col("last").alias("value"), F.col("upto").alias("upto"))
+    )
+    ranked_values = (
+        counted.select(FLEET, "feature", "n", "first", "last", upto.alias("upto"), F.sum("n").over(group).alias("total"))
+        .select(FLEET, "feature", "total", F.inline(ends))
+        .select(FLEET, "feature", "total", "value", "upto", F.explode(F.array(*map(F.lit, quartiles))).alias("p"))
+        .withColumn("place", (F.col("total") - 1) * F.col("p"))
     )
     below, above = F.floor("place"), F.ceil("place")
     found = ranked_values.groupBy(FLEET, "feature", "p", "place").agg(
