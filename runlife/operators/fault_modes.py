@@ -19,19 +19,40 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlife.functions.columns import feature_position, rank_key, ranked, to_long
-from runlife.layout import FLEET, SENSORS, UNIT
+from runlife.layout import CYCLE, FLEET, SENSORS, UNIT
+from runlife.operators.engines import WHOLE, each_engine, series
 from runlife.operators.lifecycle import unit_lifetimes
 from runlife.operators.ranks import medians
 from runlife.operators.stages import EARLY, LATE
 
 
-def unit_wear(staged: DataFrame, features: Sequence[str] = SENSORS) -> DataFrame:
-    """``fleet, unit_id`` and how far each sensor's median moved from early to late life, 0 where either has no reading."""
-    ends = staged.where(F.col("life_stage").isin(EARLY, LATE))
+def unit_wear(staged: DataFrame, features: Sequence[str] = SENSORS, whole: int = WHOLE) -> DataFrame:
+    """``fleet, unit_id`` and how far each sensor's median moved from early to late life, 0 where either has no reading.
+
+    Engines that last more than ``whole`` cycles are spread over many tasks.
+    """
+    ends = staged.where(F.col("life_stage").isin(EARLY, LATE)).select(UNIT, CYCLE, "lifetime", "life_stage", *features)
+    moved = _whole_wear(ends.where(F.col("lifetime") <= whole), features).unionByName(_sliced_wear(ends.where(F.col("lifetime") > whole), features))
+    return unit_lifetimes(staged).select(FLEET, UNIT).join(moved, UNIT, "left").na.fill(0.0, list(features)).select(FLEET, UNIT, *features)
+
+
+def _whole_wear(ends: DataFrame, features: Sequence[str]) -> DataFrame:
+    def found(engine: pa.Table) -> list[tuple]:
+        late, moved = np.array(engine["late"].to_pylist()), []
+        for _, places, values in series(engine, features):
+            at_end = late[places]
+            known = at_end.any() and not at_end.all()
+            moved.append(float(np.median(values[at_end]) - np.median(values[~at_end])) if known else None)
+        return [(engine[UNIT][0].as_py(), *moved)]
+
+    rows = ends.select(UNIT, CYCLE, (F.col("life_stage") == LATE).alias("late"), *features)
+    return each_engine(rows, found, ", ".join([f"{UNIT} bigint", *[f"{c} double" for c in features]]))
+
+
+def _sliced_wear(ends: DataFrame, features: Sequence[str]) -> DataFrame:
     found = medians(to_long(ends, [UNIT, "life_stage"], features), [UNIT, "life_stage", "feature"])
     at = lambda c, stage: F.max(F.when((F.col("feature") == c) & (F.col("life_stage") == stage), F.col("median")))
-    moved = found.groupBy(UNIT).agg(*[(at(c, LATE) - at(c, EARLY)).alias(c) for c in features])
-    return unit_lifetimes(staged).select(FLEET, UNIT).join(moved, UNIT, "left").na.fill(0.0, list(features)).select(FLEET, UNIT, *features)
+    return found.groupBy(UNIT).agg(*[(at(c, LATE) - at(c, EARLY)).alias(c) for c in features])
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, float]:
