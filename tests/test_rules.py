@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import statistics
 
 import pytest
 from pyspark.sql import Window
@@ -24,6 +25,15 @@ def test_pearson_pairwise_complete(spark):
     assert r == pytest.approx(0.993399, abs=1e-6)
 
 
+def test_correlation_of_large_numbers_is_exact(spark):
+    # Engine ids are far larger than the differences between them.
+    rng = random.Random(2)
+    rows = [("F", 10_000_000_000_000 + i, rng.gauss(i * 1e-3, 1)) for i in range(400)]
+    df = spark.createDataFrame(rows, "fleet string, a long, b double").repartition(7)
+    r = correlation.pair_correlations(df, [("a", "b")]).collect()[0]["r"]
+    assert r == pytest.approx(statistics.correlation([a - 10_000_000_000_000 for _, a, _ in rows], [b for *_, b in rows]), abs=5e-7)
+
+
 def test_constant_column_gives_null_not_error(spark):
     rows = [("F", float(i % 7), 518.67) for i in range(20631)]
     df = spark.createDataFrame(rows, "fleet string, a double, b double").repartition(7)
