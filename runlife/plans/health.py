@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runlife.layout import FLEET, SENSORS
 from runlife.operators import correlation, lifecycle, outliers, signals, stages
-from runlife.plans.base import load_current_train
+from runlife.plans.base import load_current_train, stored
 
 
 def sensor_health(rows: DataFrame) -> DataFrame:
@@ -54,4 +54,4 @@ def sensor_health(rows: DataFrame) -> DataFrame:
 
 def sensor_health_summary(spark: SparkSession, root: str) -> DataFrame:
     """Constancy, noise, link to RUL, outliers and drift of every sensor per fleet."""
-    return sensor_health(load_current_train(spark, root))
+    return sensor_health(stored(load_current_train(spark, root)))
