@@ -51,7 +51,7 @@ def initial_condition_vs_lifetime(spark: SparkSession, root: str) -> DataFrame:
 
 def train_test_shift(spark: SparkSession, root: str) -> DataFrame:
     """How far each sensor's test readings depart from the train readings."""
-    return wear.train_test_shift(regime_normalised_sensors(spark, root))
+    return wear.train_test_shift(stored(regime_normalised_sensors(spark, root)))
 
 
 def missing_cycle_ranges(spark: SparkSession, root: str) -> DataFrame:
