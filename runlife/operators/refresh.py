@@ -50,7 +50,7 @@ def _bucket() -> Column:
 def _write(table: DataFrame, path: str, replace: str) -> None:
     piece = [F.floor(F.col(CYCLE) / CYCLES_PER_FILE)] if CYCLE in table.columns else []
     spread = table.repartition("bucket", *piece)
-    spread.write.mode("overwrite").option("partitionOverwriteMode", replace).partitionBy("bucket").parquet(path)
+    spread.write.mode("overwrite").option("compression", "zstd").option("partitionOverwriteMode", replace).partitionBy("bucket").parquet(path)
 
 
 def store_engines(table: DataFrame, path: str) -> None:
@@ -69,7 +69,7 @@ def replace_engines(spark: SparkSession, path: str, changed: DataFrame, fresh: D
         return
     stored = spark.read.parquet(path)
     kept = stored.where(F.col("bucket").isin(touched)).join(changed.select(UNIT), UNIT, "left_anti")
-    kept.unionByName(fresh.withColumn("bucket", _bucket())).write.mode("overwrite").parquet(staging)
+    kept.unionByName(fresh.withColumn("bucket", _bucket())).write.mode("overwrite").option("compression", "zstd").parquet(staging)
     buckets = spark.read.parquet(staging)
     _write(buckets, path, "dynamic")  # buckets without rows here stay as they are
     left = {r.bucket for r in buckets.select("bucket").distinct().collect()}
