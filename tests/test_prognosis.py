@@ -99,9 +99,10 @@ def test_modes_are_the_best_of_all_groupings(spark):
             assert _cost(points, modes) == pytest.approx(best)
 
 
-def test_wear_is_the_movement_of_medians(spark):
+@pytest.mark.parametrize("whole", [1 << 17, 50])
+def test_wear_is_the_movement_of_medians(spark, whole):
     rows = [reading(1, c, sensor_1=float(c), sensor_2=1.0 if c < 50 else None) for c in range(1, 101)] + [reading(2, 1)]
-    got = {r.unit_id: r for r in fault_modes.unit_wear(lifecycle.with_life_stage(frame(spark, rows))).collect()}
+    got = {r.unit_id: r for r in fault_modes.unit_wear(lifecycle.with_life_stage(frame(spark, rows)), whole=whole).collect()}
     assert got[1].sensor_1 == 90.5 - 10.5 and got[1].sensor_2 == 0 and all(got[2][c] == 0 for c in SENSORS)
 
 
