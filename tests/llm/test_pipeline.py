@@ -6,11 +6,14 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from runlife.llm import licenses
+from runlife.llm.workers import ship
 
 EXTRA = ["n_removed", "n_bytes", "kept", "doc", "cut", "passes", "col", "count", "first", "score"]
 
@@ -72,3 +75,14 @@ def test_licenses_of_repeated_rows_and_long_texts(spark):
     assert got == [("1", 1, "apache"), ("1", 1, "mit"), ("1", 1, "mit"), ("2", 0, ""), ("None", 1, "cc-by")]
     found = licenses.scan_licenses(licenses_of, notices={long: "own"}).where("doc_id = 2").first()
     assert (found.labels, found.score) == ("own", 1.0)
+
+
+def test_workers_get_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    texts = spark.range(0, 30, 1, 1).select(F.repeat(F.lit("x"), 1_000_000).alias("text"))
+    ship(spark)
+    found = [row.size for row in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 30_000_000 and max(found) < 6_000_000
