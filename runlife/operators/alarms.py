@@ -11,26 +11,26 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlife.functions.columns import feature_position, ranked, safe_ratio, to_long
+from runlife.functions.columns import feature_position, ranked, safe_ratio
 from runlife.layout import CYCLE, FLEET, SENSORS, SPLIT, STAGES, TEST, TRAIN, UNIT
 from runlife.operators.engines import WHOLE, by_length, each_engine, series
 from runlife.operators.lifecycle import with_life_stage
 from runlife.operators.outliers import iqr_fences, sensor_quartiles
 from runlife.operators.stages import EARLY
-from runlife.operators.timeline import neighbour_window, with_lifetime, with_neighbour_groups, with_position
 
 
 def last_rows(readings: DataFrame) -> DataFrame:
-    """``unit_id, fleet, split``: where each engine was at its last cycle."""
-    return readings.groupBy(UNIT).agg(F.max_by(FLEET, CYCLE).alias(FLEET), F.max_by(SPLIT, CYCLE).alias(SPLIT))
+    """``unit_id, fleet, split, last_cycle``: each engine's last cycle, and where it was then."""
+    return readings.groupBy(UNIT).agg(F.max_by(FLEET, CYCLE).alias(FLEET), F.max_by(SPLIT, CYCLE).alias(SPLIT), F.max(CYCLE).alias("last_cycle"))
 
 
-def healthy_rows(readings: DataFrame) -> DataFrame:
-    """The early life of engines run to failure."""
-    staged = with_life_stage(readings.where(F.col(SPLIT) == TRAIN))
+def healthy_rows(readings: DataFrame, lifetimes: DataFrame | None = None) -> DataFrame:
+    """The early life of engines run to failure, whose stored ``lifetimes`` save a shuffle of the readings."""
+    staged = with_life_stage(readings.where(F.col(SPLIT) == TRAIN), lifetimes)
     return staged.where(F.col("life_stage") == EARLY).select(*readings.columns)
 
 
@@ -51,57 +51,79 @@ def wear_alarms(
     """
     # One row per fleet and sensor.
     limits = fences.select(FLEET, "feature", "lower", "upper").collect()
+    bounds = {(fleet, feature): (lower - margin, upper + margin) for fleet, feature, lower, upper in limits if lower is not None and upper is not None}
     short, long = by_length(readings.select(FLEET, SPLIT, UNIT, CYCLE, *features), whole)
-    known = readings.sparkSession.createDataFrame(limits, f"{FLEET} string, feature string, lower double, upper double")
-    return _whole_alarms(short, limits, features, width, margin).unionByName(_sliced_alarms(long, known, features, width, margin))
+    return _whole_alarms(short, bounds, features, width).unionByName(_sliced_alarms(long, bounds, features, width, whole))
 
 
-def _whole_alarms(readings: DataFrame, fences: Sequence[tuple], features: Sequence[str], width: int, margin: float) -> DataFrame:
-    bounds = {
-        (fleet, feature): (lower - margin, upper + margin) for fleet, feature, lower, upper in fences if lower is not None and upper is not None
-    }
+ALARMS = f"{FLEET} string, {SPLIT} string, {UNIT} bigint, feature string, alarm_cycle bigint, direction string, rul bigint"
 
+
+def _first_outside(values: np.ndarray, low: float, high: float, width: int, judged: np.ndarray | bool = True) -> tuple[int, str] | None:
+    """The place of the first value at which the median of the last ``width`` lies outside, and on which side.
+
+    ``judged`` may tell for each run of ``width`` values whether it counts.
+    """
+    # A median lies outside only if readings do.
+    if len(values) < width or not ((values < low) | (values > high)).any():
+        return None
+    latest = np.sort(np.lib.stride_tricks.sliding_window_view(values, width), axis=1)
+    median = (latest[:, (width - 1) // 2] + latest[:, width // 2]) / 2
+    outside = np.flatnonzero(((median < low) | (median > high)) & judged)
+    return (int(outside[0]) + width - 1, "up" if median[outside[0]] > high else "down") if len(outside) else None
+
+
+def _whole_alarms(readings: DataFrame, bounds: dict[tuple, tuple], features: Sequence[str], width: int) -> DataFrame:
     def found(engine: pa.Table) -> list[tuple]:
         cycles, alarms = engine[CYCLE].to_numpy(), []
         fleet, split, unit = (engine[c][-1].as_py() for c in (FLEET, SPLIT, UNIT))
         for name, places, values in series(engine, features):
-            low, high = bounds.get((fleet, name), (-np.inf, np.inf))
-            # A median lies outside only if readings do.
-            if len(values) < width or not ((values < low) | (values > high)).any():
-                continue
-            latest = np.sort(np.lib.stride_tricks.sliding_window_view(values, width), axis=1)
-            median = (latest[:, (width - 1) // 2] + latest[:, width // 2]) / 2
-            outside = np.flatnonzero((median < low) | (median > high))
-            if len(outside):
-                at = int(cycles[places[outside[0] + width - 1]])
-                left = int(cycles[-1]) - at if split == TRAIN else None
-                alarms.append((fleet, split, unit, name, at, "up" if median[outside[0]] > high else "down", left))
+            alarm = _first_outside(values, *bounds.get((fleet, name), (-np.inf, np.inf)), width)
+            if alarm:
+                at = int(cycles[places[alarm[0]]])
+                alarms.append((fleet, split, unit, name, at, alarm[1], int(cycles[-1]) - at if split == TRAIN else None))
         return alarms
 
-    schema = f"{FLEET} string, {SPLIT} string, {UNIT} bigint, feature string, alarm_cycle bigint, direction string, rul bigint"
-    return each_engine(readings, found, schema)
-
-
-def _sliced_alarms(readings: DataFrame, fences: DataFrame, features: Sequence[str], width: int, margin: float) -> DataFrame:
-    placed = with_lifetime(readings.select(UNIT, CYCLE, *features), name="last_cycle", unit_extra=last_rows(readings))
-    long = to_long(placed, [FLEET, SPLIT, UNIT, CYCLE, "last_cycle"], features).where(F.col("value").isNotNull())
-    # A series is one sensor of one engine; its windows are cut into groups of neighbouring readings.
-    series = with_position(long.withColumn("_series", F.struct(UNIT, "feature")), "_series")
-    latest = F.collect_list("value").over(neighbour_window("_series").rowsBetween(1 - width, 0))
-    windows = with_neighbour_groups(series, before=width - 1, after=0).withColumn("_latest", F.array_sort(latest))
-    median = (F.col("_latest")[(width - 1) // 2] + F.col("_latest")[width // 2]) / 2
-    judged = (
-        windows.where(F.col("_core") & (F.col("_pos") >= width))
-        .select(FLEET, SPLIT, UNIT, "feature", CYCLE, "last_cycle", median.alias("median"))
-        # One row per fleet and sensor.
-        .join(F.broadcast(fences.select(FLEET, "feature", "lower", "upper")), [FLEET, "feature"])
-    )
-    direction = F.when(F.col("median") > F.col("upper") + margin, "up").when(F.col("median") < F.col("lower") - margin, "down")
-    first = judged.withColumn("direction", direction).where("direction IS NOT NULL").groupBy(FLEET, SPLIT, UNIT, "feature").agg(
-        F.min(CYCLE).alias("alarm_cycle"), F.min_by("direction", CYCLE).alias("direction"), F.max("last_cycle").alias("last_cycle")
-    )
-    left = F.when(F.col(SPLIT) == TRAIN, F.col("last_cycle") - F.col("alarm_cycle"))
-    return first.select(FLEET, SPLIT, UNIT, "feature", "alarm_cycle", "direction", left.cast("bigint").alias("rul"))
+    return each_engine(readings, found, ALARMS)
+
+
+def _sliced_alarms(readings: DataFrame, bounds: dict[tuple, tuple], features: Sequence[str], width: int, whole: int) -> DataFrame:
+    """Engines are cut into slices of ``whole`` cycles, each judged by itself.
+
+    Runs of readings that cross a cut lie within the first and last ``width - 1`` readings of their slices,
+    so only these are brought together again.
+    """
+    # At most one row for every ``whole`` readings.
+    last = F.broadcast(last_rows(readings))
+    sliced = readings.select(UNIT, CYCLE, F.floor(F.col(CYCLE) / whole).alias("slice"), *features).join(last, UNIT)
+    kept = [FLEET, SPLIT, UNIT, "last_cycle", "slice"]
+
+    def within(part: pa.Table) -> list[tuple]:
+        cycles, rows = part[CYCLE].to_numpy(), []
+        engine = tuple(part[c][0].as_py() for c in kept)
+        for name, places, values in series(part, features):
+            alarm = _first_outside(values, *bounds.get((engine[0], name), (-np.inf, np.inf)), width)
+            if alarm:
+                rows.append((*engine, name, int(cycles[places[alarm[0]]]), None, alarm[1]))
+            n = len(values)
+            ends = [*range(min(width - 1, n)), *range(max(width - 1, n - width + 1), n)]
+            rows += [(*engine, name, int(cycles[places[i]]), float(values[i]), None) for i in ends]
+        return rows
+
+    def across(ends: pa.Table) -> list[tuple]:
+        fleet, split, unit, last_cycle, name = (ends[c][0].as_py() for c in (*kept[:4], "feature"))
+        inside = ends.filter(pc.is_valid(ends["direction"]))
+        alarms = list(zip(inside[CYCLE].to_pylist(), inside["direction"].to_pylist()))
+        ends = ends.filter(pc.is_valid(ends["value"]))
+        at, cycles = ends["slice"].to_numpy(), ends[CYCLE].to_numpy()
+        if len(at) >= width:
+            crossing = at[width - 1 :] != at[: len(at) - width + 1]
+            alarm = _first_outside(ends["value"].to_numpy(), *bounds.get((fleet, name), (-np.inf, np.inf)), width, crossing)
+            alarms += [(int(cycles[alarm[0]]), alarm[1])] if alarm else []
+        return [(fleet, split, unit, name, *min(alarms), last_cycle - min(alarms)[0] if split == TRAIN else None)] if alarms else []
+
+    parts = f"{FLEET} string, {SPLIT} string, {UNIT} bigint, last_cycle bigint, slice bigint, feature string, {CYCLE} bigint, value double, direction string"
+    return each_engine(each_engine(sliced, within, parts, [UNIT, "slice"]), across, ALARMS, [UNIT, "feature"])
 
 
 def early_warnings(alarms: DataFrame, engines: DataFrame, features: Sequence[str] = SENSORS) -> DataFrame:

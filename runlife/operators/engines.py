@@ -37,8 +37,8 @@ def series(engine: pa.Table, features: Sequence[str]) -> Iterator[tuple[str, np.
         yield name, places, column.drop_null().to_numpy(zero_copy_only=False)
 
 
-def each_engine(rows: DataFrame, found: Callable[[pa.Table], list[tuple]], schema: str) -> DataFrame:
-    """The rows that ``found`` returns for each engine, whose readings it gets in order of cycle."""
+def each_engine(rows: DataFrame, found: Callable[[pa.Table], list[tuple]], schema: str, by: Sequence[str] = (UNIT,)) -> DataFrame:
+    """The rows that ``found`` returns for each engine, or part of one, whose readings it gets in order of cycle."""
     ship(rows.sparkSession)
     names = [field.split()[0] for field in schema.split(", ")]
     kinds = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
@@ -48,4 +48,4 @@ def each_engine(rows: DataFrame, found: Callable[[pa.Table], list[tuple]], schem
         columns = list(zip(*found(engine.sort_by(CYCLE)))) or [()] * len(names)
         return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
-    return rows.groupBy(UNIT).applyInArrow(run, schema)
+    return rows.groupBy(*by).applyInArrow(run, schema)

@@ -31,8 +31,10 @@ def sensor_quartiles(rows: DataFrame, features: Sequence[str] = SENSORS, margin:
     long = _readings_long(rows, features).where(F.col("value").isNotNull()).select(FLEET, "feature", "value")
     quartiles = [0.25, 0.75]
     probes = [p + side for p in quartiles for side in (-margin, margin)]
-    # The sketch's own error is a tenth of the margin; one row per fleet and sensor.
-    sketch = long.groupBy(FLEET, "feature").agg(F.percentile_approx("value", probes, int(10 / margin)).alias("_at"))
+    # The sketch's own error is a tenth of the margin; one row per fleet and sensor. With a column for each
+    # sensor there are few groups, so that Spark keeps them in memory and need not sort the readings.
+    sketches = rows.groupBy(FLEET).agg(*[F.percentile_approx(F.col(c).cast("double"), probes, int(10 / margin)).alias(c) for c in features])
+    sketch = to_long(sketches, [FLEET], features).withColumnRenamed("value", "_at")
     value, at = F.col("value"), F.col("_at")
     # Parts 1 and 3 are the brackets; 0, 2 and 4 hold the readings around them.
     part = F.when(value < at[0], 0).when(value <= at[1], 1).when(value < at[2], 2).when(value <= at[3], 3).otherwise(4)

@@ -40,7 +40,8 @@ def sensor_change_points(spark: SparkSession, root: str) -> DataFrame:
 def wear_alarms(spark: SparkSession, root: str) -> DataFrame:
     """First cycle at which each sensor shows an engine to be worn, for failed and running engines."""
     readings = stored(regime_normalised_sensors(spark, root))
-    return alarms.wear_alarms(readings, alarms.healthy_fences(stored(alarms.healthy_rows(readings))))
+    lifetimes = stored(lifecycle.unit_lifetimes(readings.where(F.col(SPLIT) == TRAIN)))
+    return alarms.wear_alarms(readings, alarms.healthy_fences(stored(alarms.healthy_rows(readings, lifetimes))))
 
 
 def initial_condition_vs_lifetime(spark: SparkSession, root: str) -> DataFrame:

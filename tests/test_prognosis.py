@@ -62,6 +62,17 @@ def test_alarms_equal_a_loop_over_each_engine(spark, monkeypatch, group, whole):
         assert r.rul == (89 - r.alarm_cycle if r.split == "train" else None)
 
 
+def test_stored_lifetimes_spare_the_readings_a_shuffle(spark, scratch_dir):
+    rows = [reading(unit, c, sensor_1=float(c)) for unit, n in ((1, 40), (2, 7)) for c in range(1, n + 1)]
+    frame(spark, rows).write.parquet(f"{scratch_dir}/rows")
+    stored = spark.read.parquet(f"{scratch_dir}/rows")
+    lifecycle.unit_lifetimes(stored).write.parquet(f"{scratch_dir}/lifetimes")
+    healthy = alarms.healthy_rows(stored, spark.read.parquet(f"{scratch_dir}/lifetimes"))
+    assert "hashpartitioning" not in healthy._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, healthy.collect())) == sorted(map(tuple, alarms.healthy_rows(stored).collect()))
+    assert healthy.count() == 8 + 1
+
+
 def test_early_and_late_warnings_are_told_apart(spark):
     found = [("F01", "train", 1, "sensor_2", 90, "up", 10), ("F01", "train", 2, "sensor_2", 95, "up", 5),
              ("F01", "train", 3, "sensor_2", 80, "up", 20), ("F01", "test", 4, "sensor_1", 50, "down", None)]

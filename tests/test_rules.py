@@ -181,3 +181,17 @@ def test_blocks_split_a_long_engine(spark):
     got = {(r["unit_id"], r["cycle"]): (r["_pos"], r["lifetime"]) for r in pos.collect()}
     assert got[(1, 199)] == (199, 199)
     assert got[(2, 5)] == (1, 8)
+
+
+def test_choosing_current_readings_sorts_them_once(spark):
+    late = T0 + dt.timedelta(days=9)
+    rows = [
+        reading(1, 1, sensor_1=1.0), reading(1, 1, sensor_1=2.0, at=late), reading(1, 1, sensor_1=2.0, at=late),
+        reading(1, 2, sensor_1=1.0, at=late), reading(1, 2, sensor_1=3.0, at=late), reading(1, 2, sensor_1=3.0, at=late),
+        reading(1, 3, sensor_1=None, at=late), reading(1, 3, sensor_1=float("nan"), at=late), reading(1, 3, sensor_1=4.0),
+    ]
+    got = current.current_rows(frame(spark, rows))
+    assert sorted((r.unit_id, r.cycle, r.sensor_1) for r in got.collect()) == [(1, 1, 2.0), (1, 3, None)]
+    assert got._jdf.queryExecution().sparkPlan().toString().count("Window [") == 2
+    plan = got._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Sort [") == 1
