@@ -20,30 +20,39 @@ from pyspark.sql import functions as F
 
 from runlife.functions.columns import feature_position, rank_key, ranked, to_long
 from runlife.layout import CYCLE, FLEET, SENSORS, UNIT
-from runlife.operators.engines import WHOLE, each_engine, series
+from runlife.operators.engines import WHOLE, each_engine
 from runlife.operators.lifecycle import unit_lifetimes
 from runlife.operators.ranks import medians
 from runlife.operators.stages import EARLY, LATE
 
 
-def unit_wear(staged: DataFrame, features: Sequence[str] = SENSORS, whole: int = WHOLE) -> DataFrame:
+def unit_wear(staged: DataFrame, features: Sequence[str] = SENSORS, whole: int = WHOLE, lifetimes: DataFrame | None = None) -> DataFrame:
     """``fleet, unit_id`` and how far each sensor's median moved from early to late life, 0 where either has no reading.
 
-    Engines that last more than ``whole`` cycles are spread over many tasks.
+    Engines that last more than ``whole`` cycles are spread over many tasks. ``lifetimes`` are the rows'
+    ``unit_lifetimes``, if they are stored.
     """
     ends = staged.where(F.col("life_stage").isin(EARLY, LATE)).select(UNIT, CYCLE, "lifetime", "life_stage", *features)
     moved = _whole_wear(ends.where(F.col("lifetime") <= whole), features).unionByName(_sliced_wear(ends.where(F.col("lifetime") > whole), features))
-    return unit_lifetimes(staged).select(FLEET, UNIT).join(moved, UNIT, "left").na.fill(0.0, list(features)).select(FLEET, UNIT, *features)
+    engines = unit_lifetimes(staged) if lifetimes is None else lifetimes
+    return engines.select(FLEET, UNIT).join(moved, UNIT, "left").na.fill(0.0, list(features)).select(FLEET, UNIT, *features)
+
+
+def _medians(values: np.ndarray) -> np.ndarray:
+    """The median of each column's readings, NaN without any."""
+    ordered, n = np.sort(values, axis=0), (~np.isnan(values)).sum(axis=0)  # NaN comes last
+    at = lambda places: np.take_along_axis(ordered, np.maximum(places, 0)[None], axis=0)[0]
+    return np.where(n > 0, (at((n - 1) // 2) + at(np.minimum(n // 2, len(values) - 1))) / 2, np.nan)
 
 
 def _whole_wear(ends: DataFrame, features: Sequence[str]) -> DataFrame:
     def found(engine: pa.Table) -> list[tuple]:
-        late, moved = np.array(engine["late"].to_pylist()), []
-        for _, places, values in series(engine, features):
-            at_end = late[places]
-            known = at_end.any() and not at_end.all()
-            moved.append(float(np.median(values[at_end]) - np.median(values[~at_end])) if known else None)
-        return [(engine[UNIT][0].as_py(), *moved)]
+        late = engine["late"].to_numpy()
+        if late.all() or not late.any():
+            return []
+        values = np.column_stack([engine[c].to_numpy() for c in features])
+        moved = _medians(values[late]) - _medians(values[~late])
+        return [(engine[UNIT][0].as_py(), *[None if np.isnan(m) else m for m in moved.tolist()])]
 
     rows = ends.select(UNIT, CYCLE, (F.col("life_stage") == LATE).alias("late"), *features)
     return each_engine(rows, found, ", ".join([f"{UNIT} bigint", *[f"{c} double" for c in features]]))

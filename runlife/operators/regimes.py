@@ -18,13 +18,16 @@ when that is smaller.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlife.functions.columns import safe_ratio
+from runlife.functions.batches import by_key
 from runlife.layout import CYCLE, FLEET, SENSORS, SETTINGS, SPLIT, TRAIN, UNIT
+from runlife.session import ship
 
 S1, S2, S3 = SETTINGS
 
@@ -66,17 +69,15 @@ def _seeds(points: DataFrame, k: DataFrame) -> DataFrame:
     return seeds
 
 
-def assign(points: DataFrame, centres: DataFrame, how: str = "inner") -> DataFrame:
+def assign(points: DataFrame, centres: DataFrame) -> DataFrame:
     """Add ``seed``, the nearest centre (ties: lowest seed), to each point or row.
 
-    With ``how="left"`` rows of a fleet without centres stay, with a null ``seed``.
-
     Each fleet's centres travel as one small array (broadcast), and the nearest
     is found by folding over it inside the row's own task: no shuffle.
     """
     centre = F.struct("seed", *[F.col(s).alias("c_" + s) for s in SETTINGS])
     per_fleet = centres.groupBy(FLEET).agg(F.array_sort(F.collect_list(centre)).alias("_cs"))
-    joined = points.join(F.broadcast(per_fleet), FLEET, how)
+    joined = points.join(F.broadcast(per_fleet), FLEET)
 
     def closer(best: Column, c: Column) -> Column:
         d = sum((F.col(s) - c["c_" + s]) ** 2 for s in SETTINGS)
@@ -131,29 +132,88 @@ def operating_regimes(rows: DataFrame, fleets: DataFrame, max_iter: int = 200) -
     return clusters, assignment
 
 
-def with_regime(rows: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Add ``regime``, the nearest of the fleet's ``clusters``; null where a setting is null."""
-    nearest = assign(rows, clusters.select(FLEET, F.col("cluster").alias("seed"), *SETTINGS), "left")
-    complete = F.col(S1).isNotNull() & F.col(S2).isNotNull() & F.col(S3).isNotNull()
-    return nearest.withColumn("regime", F.when(complete, F.col("seed")).cast("int")).drop("seed")
+def _matrix(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
+    """The columns side by side, NaN where a value is missing."""
+    return np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype(float) for c in columns])
 
 
-def normalised_sensors(rows: DataFrame, clusters: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
-    """``fleet, split, unit_id, cycle, regime`` and every sensor standardised within its regime, a row for each row.
+def _by_regime(batch: pa.RecordBatch, centres: dict[str, np.ndarray]) -> Iterator[tuple[str, int, np.ndarray]]:
+    """Each fleet and regime (ties: the first) among rows that begin with their fleet, and the places of its rows.
 
-    Mean and population deviation come from the train rows of the fleet and regime, so rows to be
-    predicted never shape the scale. A sensor that is constant there gives 0. A reading is null where
-    it was null, has no regime, or its regime has no train reading.
+    Rows without a complete setting, or of a fleet without regimes, are in none.
     """
-    found = with_regime(rows, clusters)
-    scale = found.where((F.col(SPLIT) == TRAIN) & F.col("regime").isNotNull()).groupBy(FLEET, "regime").agg(
-        *[F.struct(F.avg(c).alias("a"), F.stddev_pop(c).alias("s"), (F.min(c) < F.max(c)).alias("varies")).alias(f"_{c}") for c in sensors]
+    points = _matrix(batch, SETTINGS)
+    complete = ~np.isnan(points).any(axis=1)
+    for (fleet,), own in by_key(batch, 1):
+        places = np.flatnonzero(own & complete)
+        if fleet in centres and len(places):
+            nearest = ((points[places, None] - centres[fleet][:, 1:]) ** 2).sum(axis=2).argmin(axis=1)
+            for i in np.unique(nearest):
+                yield fleet, int(centres[fleet][i, 0]), places[nearest == i]
+
+
+def _scales(rows: DataFrame, centres: dict[str, np.ndarray], sensors: Sequence[str]) -> DataFrame:
+    """``fleet, regime, at, mean, deviation, varies`` for the sensor at each place of the list, if it has readings there.
+
+    Each task sums up its own readings around their mean, so a few numbers for each regime and sensor are shuffled.
+    """
+    names = [FLEET, "regime", "at", "n", "centre", "spread", "low", "high"]
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = _matrix(batch, sensors)
+            for fleet, regime, places in _by_regime(batch, centres):
+                values = x[places]
+                held = ~np.isnan(values)
+                n = held.sum(axis=0)
+                centre = np.where(held, values, 0).sum(axis=0) / np.maximum(n, 1)
+                spread = (np.where(held, values - centre, 0) ** 2).sum(axis=0)
+                low, high = np.where(held, values, np.inf).min(axis=0), np.where(held, values, -np.inf).max(axis=0)
+                group = [pa.array([fleet] * len(n)), pa.array([regime] * len(n), pa.int32()), pa.array(range(len(n)), pa.int32())]
+                yield pa.RecordBatch.from_arrays([*group, *[pa.array(c, pa.float64()) for c in (n, centre, spread, low, high)]], names=names)
+
+    schema = f"{FLEET} string, regime int, at int, " + ", ".join(f"{c} double" for c in names[3:])
+    parts = rows.select(FLEET, *SETTINGS, *sensors).mapInArrow(summed, schema).where("n > 0")
+    group = [FLEET, "regime", "at"]
+    whole = Window.partitionBy(*group)
+    mean = F.sum(F.col("n") * F.col("centre")).over(whole) / F.sum("n").over(whole)
+    spread = F.sum(F.col("spread") + F.col("n") * (F.col("centre") - F.col("mean")) ** 2)
+    return parts.withColumn("mean", mean).groupBy(*group).agg(
+        F.max("mean").alias("mean"), F.sqrt(spread / F.sum("n")).alias("deviation"), (F.min("low") < F.max("high")).alias("varies")
     )
 
-    def z(c: str) -> Column:
-        by = F.col(f"_{c}")
-        scaled = F.when(by["varies"], safe_ratio(F.col(c) - by["a"], by["s"])).when(~by["varies"], F.lit(0.0))
-        return F.when(F.col(c).isNotNull(), scaled).alias(c)
 
-    # One row per fleet and regime.
-    return found.join(F.broadcast(scale), [FLEET, "regime"], "left").select(FLEET, SPLIT, UNIT, CYCLE, "regime", *map(z, sensors))
+def normalised_sensors(rows: DataFrame, clusters: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
+    """``fleet, split, unit_id, cycle, regime`` and every sensor standardised within its regime, a row for each row.
+
+    ``regime`` is the nearest of the fleet's ``clusters``, null where a setting is null. Mean and population
+    deviation come from the train rows of the fleet and regime, so rows to be predicted never shape the
+    scale. A sensor that is constant there gives 0. A reading is null where it was null, has no regime, or
+    its regime has no train reading. ``rows`` are read twice, so they should be stored.
+    """
+    ship(rows.sparkSession)
+    # One row per fleet and regime, and as many scales for each as there are sensors.
+    found: dict[str, list] = {}
+    for fleet, *centre in clusters.select(FLEET, "cluster", *SETTINGS).orderBy("cluster").collect():
+        found.setdefault(fleet, []).append(centre)
+    centres = {fleet: np.array(rows, dtype=float) for fleet, rows in found.items()}
+    scales: dict[tuple[str, int], np.ndarray] = {}
+    for fleet, regime, at, *scale in _scales(rows.where(F.col(SPLIT) == TRAIN), centres, sensors).collect():
+        scales.setdefault((fleet, regime), np.full((len(sensors), 3), np.nan))[at] = scale
+
+    def scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, regimes = _matrix(batch, sensors), np.zeros(batch.num_rows, dtype=np.int32)
+            z = np.full(x.shape, np.nan)
+            for fleet, regime, places in _by_regime(batch, centres):
+                regimes[places] = regime
+                if (fleet, regime) in scales:
+                    mean, deviation, varies = scales[fleet, regime].T
+                    # Without a deviation, or without a scale, there is no value.
+                    z[places] = np.where(varies == 0, x[places] * 0, (x[places] - mean) / np.where(deviation > 0, deviation, np.nan))
+            columns = [pa.array(regimes, mask=regimes == 0), *[pa.array(c, mask=np.isnan(c)) for c in z.T]]
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], *columns], names=[*kept, "regime", *sensors])
+
+    kept = [FLEET, SPLIT, UNIT, CYCLE]
+    schema = f"{FLEET} string, {SPLIT} string, {UNIT} bigint, {CYCLE} bigint, regime int, " + ", ".join(f"{c} double" for c in sensors)
+    return rows.select(*kept, *SETTINGS, *sensors).mapInArrow(scaled, schema)

@@ -117,6 +117,17 @@ def test_wear_is_the_movement_of_medians(spark, whole):
     assert got[1].sensor_1 == 90.5 - 10.5 and got[1].sensor_2 == 0 and all(got[2][c] == 0 for c in SENSORS)
 
 
+def test_wear_skips_missing_readings(spark):
+    rng = random.Random(5)
+    rows = [reading(1, c, **{s: rng.choice([None, rng.gauss(0, 1)]) for s in SENSORS[:9]}) for c in range(1, 61)]
+    staged = lifecycle.with_life_stage(frame(spark, rows))
+    whole, sliced = (fault_modes.unit_wear(staged, whole=n).first() for n in (1 << 17, 10))
+    for i, s in enumerate(SENSORS):
+        early, late = ([r[7 + i] for r in rows if r[7 + i] is not None and low < r[1] / 60 <= high] for low, high in ((0, 0.2), (0.8, 1)))
+        want = statistics.median(late) - statistics.median(early) if early and late else 0
+        assert whole[s] == pytest.approx(want) and sliced[s] == pytest.approx(want)
+
+
 def test_fault_mode_study_follows_from_its_modes(spark, data_dir, scratch_dir):
     tables = os.path.join(data_dir, "sf0.001")
     summary = jobs.fault_mode_study(spark, tables, scratch_dir).collect()
